@@ -97,3 +97,8 @@ def materialize_clean(records: DataFrame, name: str = CLEAN_TABLE) -> DataFrame:
 def view_columns(clean: DataFrame) -> DataFrame:
     """One ``col_name`` row per column of the cleaning view (schema only, no scan)."""
     return clean.sparkSession.createDataFrame([(c,) for c in clean.columns], "col_name string")
+
+
+def with_clean_view(sql: str, source: str = "salary_records") -> str:
+    """Make reference SQL self-contained: define ``ds_salaries_view`` over ``source`` first."""
+    return f"WITH {VIEW_NAME} AS ({clean_view_sql(source)})\nSELECT * FROM ({sql}) AS q"

@@ -74,3 +74,52 @@ def experience_share_by_size(clean: DataFrame) -> DataFrame:
         pct.alias("Percent"),
         F.concat(F.format_number(pct, 2), F.lit("% ("), F.col("JobCount").cast("string"), F.lit(")"))
         .alias("Label"))
+
+
+# Reference SQL (DuckDB dialect) stating what each analysis returns, over the
+# cleaning view ``ds_salaries_view``.
+
+_LEVELS_SQL = ", ".join(f"'{lv}'" for lv in KNOWN_LEVELS)
+
+TITLE_EXPERIENCE_COUNTS_SQL = """
+WITH c AS (SELECT ExperienceLevelName, JobTitle, count(*) AS JobCount FROM ds_salaries_view
+           GROUP BY ExperienceLevelName, JobTitle)
+SELECT ExperienceLevelName, JobTitle, JobCount,
+       0.4 + 0.6 * (CAST(JobCount AS DOUBLE) - min(JobCount) OVER w)
+             / (max(JobCount) OVER w - min(JobCount) OVER w + 0.000001) AS Intensity,
+       ExperienceLevelName || ' - ' || JobTitle AS Label,
+       format('{:,}', JobCount) || ' jobs' AS Text
+FROM c WINDOW w AS (PARTITION BY ExperienceLevelName)
+"""
+
+EMPLOYMENT_BY_EXPERIENCE_SQL = """
+SELECT ExperienceLevelName, EmploymentTypeName, count(*) AS Count FROM ds_salaries_view
+GROUP BY ExperienceLevelName, EmploymentTypeName
+"""
+
+EMPLOYMENT_BY_EXPERIENCE_DENSE_SQL = f"""
+WITH lv(ExperienceLevelName) AS (VALUES {", ".join(f"('{lv}')" for lv in KNOWN_LEVELS)}),
+et AS (SELECT DISTINCT EmploymentTypeName FROM ds_salaries_view),
+c AS (SELECT ExperienceLevelName, EmploymentTypeName, count(*) AS n FROM ds_salaries_view
+      GROUP BY ExperienceLevelName, EmploymentTypeName)
+SELECT lv.ExperienceLevelName, et.EmploymentTypeName, coalesce(c.n, 0) AS JobCount
+FROM lv CROSS JOIN et LEFT JOIN c
+  ON c.ExperienceLevelName = lv.ExperienceLevelName AND c.EmploymentTypeName = et.EmploymentTypeName
+"""
+
+EXPERIENCE_SHARE_BY_SIZE_SQL = f"""
+WITH sz(CompanySize) AS (VALUES ('S'), ('M'), ('L')),
+lv(ExperienceLevelName) AS (VALUES {", ".join(f"('{lv}')" for lv in KNOWN_LEVELS)}),
+c AS (SELECT regexp_replace(CompanySize, '^[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+$', '', 'g') AS CompanySize, ExperienceLevelName,
+             count(*) AS n
+      FROM ds_salaries_view GROUP BY 1, 2),
+g AS (SELECT sz.CompanySize, lv.ExperienceLevelName, coalesce(c.n, 0) AS JobCount
+      FROM sz CROSS JOIN lv LEFT JOIN c
+        ON c.CompanySize = sz.CompanySize AND c.ExperienceLevelName = lv.ExperienceLevelName),
+t AS (SELECT *, sum(JobCount) OVER (PARTITION BY CompanySize) AS TotalPerSize FROM g)
+SELECT CompanySize, ExperienceLevelName, JobCount, CAST(TotalPerSize AS BIGINT) AS TotalPerSize,
+       CASE WHEN TotalPerSize = 0 THEN 0.0 ELSE CAST(JobCount AS DOUBLE) * 100 / TotalPerSize END AS Percent,
+       printf('%.2f', CASE WHEN TotalPerSize = 0 THEN 0.0 ELSE CAST(JobCount AS DOUBLE) * 100 / TotalPerSize END)
+         || '% (' || CAST(JobCount AS VARCHAR) || ')' AS Label
+FROM t
+"""

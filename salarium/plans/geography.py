@@ -104,3 +104,72 @@ def approx_distinct_titles_by_company_country(clean: DataFrame, rsd: float = 0.0
     return rows.groupBy("CompanyLocation").agg(
         F.count(F.lit(1)).alias("Records"),
         F.approx_count_distinct("JobTitle", rsd).cast("long").alias("DistinctTitles"))
+
+
+# Reference SQL (DuckDB dialect) stating what each analysis returns, over the
+# cleaning view ``ds_salaries_view`` and the lookup ``country_codes``.
+
+_KNOWN_LEVELS_SQL = ", ".join(f"'{lv}'" for lv in KNOWN_LEVELS)
+
+
+def _flows_sql(src: str, dst: str, where: str) -> str:
+    return f"""
+WITH f AS (SELECT {src}, {dst}, count(*) AS Count FROM ds_salaries_view {where}
+           GROUP BY {src}, {dst} HAVING {src} <> {dst}),
+n AS (SELECT x, CAST(row_number() OVER (ORDER BY x) - 1 AS INTEGER) AS id
+      FROM (SELECT {src} AS x FROM f UNION SELECT {dst} FROM f))
+SELECT f.{src}, f.{dst}, Count, a.id AS source_id, b.id AS target_id
+FROM f JOIN n a ON f.{src} = a.x JOIN n b ON f.{dst} = b.x
+"""
+
+
+REGION_FLOWS_SQL = _flows_sql("EmployeeRegion", "CompanyRegion", "")
+
+COUNTRY_FLOWS_SQL = _flows_sql("EmployeeResidence", "CompanyLocation",
+                               "WHERE EmployeeResidence IS NOT NULL AND CompanyLocation IS NOT NULL")
+
+RESIDENCE_VS_LOCATION_SQL = """
+WITH r AS (SELECT EmployeeResidence AS Location, count(*) AS Count FROM ds_salaries_view
+           WHERE EmployeeResidence IS NOT NULL GROUP BY 1),
+c AS (SELECT CompanyLocation AS Location, count(*) AS Count FROM ds_salaries_view
+      WHERE CompanyLocation IS NOT NULL GROUP BY 1 ORDER BY Count DESC, Location LIMIT 10),
+top AS (SELECT Location FROM r ORDER BY Count DESC, Location LIMIT 15)
+SELECT Location, Count, 'Employee Residence' AS Type FROM r WHERE Location IN (SELECT Location FROM top)
+UNION ALL
+SELECT Location, Count, 'Company Location' FROM c WHERE Location IN (SELECT Location FROM top)
+"""
+
+AVG_SALARY_BY_COMPANY_COUNTRY_SQL = """
+SELECT CompanyLocation, avg(SalaryInUSD) AS AvgSalary, max(k.alpha_3) AS CountryCode
+FROM ds_salaries_view v JOIN country_codes k ON upper(v.CompanyLocation) = k.alpha_2
+WHERE SalaryInUSD IS NOT NULL GROUP BY CompanyLocation
+"""
+
+AVG_SALARY_BY_RESIDENCE_SQL = """
+SELECT EmployeeResidence, avg(SalaryInUSD) AS AvgSalary FROM ds_salaries_view
+WHERE SalaryInUSD IS NOT NULL AND EmployeeResidence IS NOT NULL
+GROUP BY EmployeeResidence ORDER BY AvgSalary DESC, EmployeeResidence LIMIT 15
+"""
+
+TOP_EXPERIENCE_BY_COUNTRY_SQL = """
+WITH c AS (SELECT k.alpha_3 AS CountryCode, ExperienceLevelName, count(*) AS JobCount
+           FROM ds_salaries_view v JOIN country_codes k ON upper(v.CompanyLocation) = k.alpha_2
+           GROUP BY 1, 2)
+SELECT CountryCode, ExperienceLevelName, JobCount FROM (
+  SELECT *, row_number() OVER (PARTITION BY CountryCode ORDER BY JobCount DESC, ExperienceLevelName) AS rn FROM c)
+WHERE rn = 1
+"""
+
+EXPERIENCE_COUNTS_BY_COUNTRY_SQL = f"""
+SELECT ExperienceLevelName, k.alpha_3 AS CountryCode, count(*) AS JobCount
+FROM ds_salaries_view v JOIN country_codes k ON upper(v.CompanyLocation) = k.alpha_2
+WHERE ExperienceLevelName IN ({_KNOWN_LEVELS_SQL}) GROUP BY 1, 2
+"""
+
+CROSS_BORDER_SHARE_BY_REGION_SQL = """
+SELECT EmployeeRegion, count(*) AS Records,
+       CAST(sum(CASE WHEN EmployeeResidence <> CompanyLocation THEN 1 ELSE 0 END) AS BIGINT) AS CrossBorder,
+       CAST(sum(CASE WHEN EmployeeResidence <> CompanyLocation THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS Share
+FROM ds_salaries_view WHERE EmployeeResidence IS NOT NULL AND CompanyLocation IS NOT NULL
+GROUP BY EmployeeRegion
+"""

@@ -67,3 +67,43 @@ def unmapped_code_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
               .otherwise(F.col("_a2").isNotNull()))
     return (checked.where(~F.coalesce(mapped, F.lit(False)))
             .select("column_name", "raw_value", F.col("row_count").cast("long")))
+
+
+# Reference SQL (DuckDB dialect) stating what each check returns, over the
+# raw table ``salary_records`` and the lookup ``country_codes``.
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in RAW_COLUMNS:
+        blank = (f"count(*) FILTER (WHERE trim({c}) = '')" if c not in
+                 ("work_year", "salary", "salary_in_usd", "remote_ratio") else "0")
+        parts.append(f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+                     f"CAST({blank} AS BIGINT) AS blank_count, count(DISTINCT {c}) AS distinct_count "
+                     f"FROM salary_records")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = _profile_sql()
+
+EXACT_DUPLICATE_RECORDS_SQL = f"""
+SELECT {", ".join(RAW_COLUMNS)}, count(*) AS copies FROM salary_records
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNMAPPED_CODE_REPORT_SQL = """
+WITH cells AS (
+  SELECT 'experience_level' AS column_name, experience_level AS raw_value,
+         coalesce(trim(experience_level) IN ('EN', 'MI', 'SE', 'EX'), false) AS ok FROM salary_records
+  UNION ALL SELECT 'employment_type', employment_type,
+         coalesce(trim(employment_type) IN ('PT', 'FT', 'CT', 'FL'), false) FROM salary_records
+  UNION ALL SELECT 'company_size', company_size, coalesce(trim(company_size) IN ('S', 'M', 'L'), false)
+         FROM salary_records
+  UNION ALL SELECT 'employee_residence', employee_residence,
+         coalesce(trim(employee_residence) IN (SELECT alpha_2 FROM country_codes), false) FROM salary_records
+  UNION ALL SELECT 'company_location', company_location,
+         coalesce(trim(company_location) IN (SELECT alpha_2 FROM country_codes), false) FROM salary_records
+  UNION ALL SELECT 'remote_ratio', CAST(remote_ratio AS VARCHAR), coalesce(remote_ratio IN (0, 50, 100), false)
+         FROM salary_records)
+SELECT column_name, raw_value, count(*) AS row_count FROM cells WHERE NOT ok GROUP BY column_name, raw_value
+"""

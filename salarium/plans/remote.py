@@ -67,3 +67,68 @@ def avg_salary_by_size_and_remote(clean: DataFrame) -> DataFrame:
     """Rows and mean salary per exact size code and standard remote ratio."""
     rows = clean.where(F.col("CompanySize").isin(SIZE_CODES) & F.col("RemoteRatio").isin(REMOTE_RATIOS))
     return mean_by(rows, ["CompanySize", "RemoteRatio"], "SalaryInUSD", "AvgSalaryInUSD", "JobCount")
+
+
+# Reference SQL (DuckDB dialect) stating what each analysis returns, over the
+# raw table ``salary_records`` and the cleaning view ``ds_salaries_view``.
+
+SALARY_REMOTE_TREND_SQL = """
+WITH v AS (SELECT remote_ratio AS x, salary_in_usd AS y FROM salary_records
+           WHERE remote_ratio IS NOT NULL AND salary_in_usd IS NOT NULL),
+f AS (SELECT CASE WHEN var_pop(x) = 0 THEN NULL ELSE regr_slope(y, x) END AS Slope,
+             CASE WHEN var_pop(x) = 0 THEN NULL ELSE regr_intercept(y, x) END AS Intercept,
+             CASE WHEN var_pop(x) = 0 THEN NULL ELSE regr_r2(y, x) END AS R2,
+             CAST(count(*) AS BIGINT) AS N FROM v)
+SELECT x AS RemoteRatio, Intercept + Slope * x AS FittedSalary, Slope, Intercept, R2, N
+FROM (SELECT DISTINCT x FROM v), f
+"""
+
+REMOTE_TYPE_BY_SIZE_SQL = """
+WITH v AS (SELECT CASE upper(regexp_replace(CompanySize, '^[\\s\\x{0B}\\x{85}\\p{Z}]+|[\\s\\x{0B}\\x{85}\\p{Z}]+$', '', 'g'))
+                    WHEN 'S' THEN 'Small' WHEN 'M' THEN 'Medium' WHEN 'L' THEN 'Large' END AS CompanySize,
+                  CASE RemoteRatio WHEN 0 THEN 'No Remote' WHEN 50 THEN 'Partially Remote'
+                    WHEN 100 THEN 'Fully Remote' END AS RemoteType
+           FROM ds_salaries_view)
+SELECT CompanySize, RemoteType, count(*) AS JobCount FROM v
+WHERE CompanySize IS NOT NULL AND RemoteType IS NOT NULL GROUP BY CompanySize, RemoteType
+"""
+
+REMOTE_SHARE_BY_YEAR_SQL = """
+WITH c AS (SELECT work_year AS WorkYear, remote_ratio AS RemoteRatio, count(*) AS n FROM salary_records
+           WHERE work_year IS NOT NULL AND remote_ratio IS NOT NULL GROUP BY 1, 2)
+SELECT WorkYear, RemoteRatio,
+       CASE RemoteRatio WHEN 0 THEN 'No Remote Work' WHEN 50 THEN 'Partially Remote'
+         WHEN 100 THEN 'Fully Remote' END AS RemoteType,
+       round_even(CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY WorkYear) * 100, 0) / 100 AS Ratio
+FROM c
+"""
+
+REMOTE_TYPE_DISTRIBUTION_SQL = """
+WITH d(r, RemoteType) AS (VALUES (100, 'Fully Remote'), (50, 'Partially Remote'), (0, 'No Remote Work')),
+c AS (SELECT d.RemoteType, count(s.remote_ratio) AS Count FROM d LEFT JOIN salary_records s
+      ON s.remote_ratio = d.r GROUP BY d.RemoteType)
+SELECT RemoteType, Count,
+       CASE WHEN sum(Count) OVER () = 0 THEN NULL ELSE CAST(Count AS DOUBLE) * 100 / sum(Count) OVER () END AS Percent,
+       greatest(0.3, (CAST(Count AS DOUBLE) - min(Count) OVER ()) / (max(Count) OVER () - min(Count) OVER () + 0.000001))
+         AS Intensity
+FROM c
+"""
+
+REMOTE_BY_EXPERIENCE_SQL = """
+SELECT RemoteRatio, ExperienceLevelName, count(*) AS Count FROM ds_salaries_view
+GROUP BY RemoteRatio, ExperienceLevelName
+"""
+
+REMOTE_SHARE_BY_REGION_SQL = """
+WITH c AS (SELECT EmployeeRegion, RemoteRatio, count(*) AS Count FROM ds_salaries_view
+           WHERE RemoteRatio IN (0, 50, 100) GROUP BY 1, 2)
+SELECT EmployeeRegion, RemoteRatio, Count,
+       CAST(Count AS DOUBLE) / sum(Count) OVER (PARTITION BY EmployeeRegion) AS Share
+FROM c
+"""
+
+AVG_SALARY_BY_SIZE_AND_REMOTE_SQL = """
+SELECT CompanySize, RemoteRatio, count(*) AS JobCount, avg(SalaryInUSD) AS AvgSalaryInUSD
+FROM ds_salaries_view WHERE CompanySize IN ('S', 'M', 'L') AND RemoteRatio IN (0, 50, 100)
+GROUP BY CompanySize, RemoteRatio
+"""

@@ -118,3 +118,145 @@ def approx_salary_quantiles_by_experience(clean: DataFrame, accuracy: int = 1000
     agg = rows.groupBy("ExperienceLevelName").agg(F.count(F.lit(1)).alias("N"), q.alias("_q"))
     return agg.select("ExperienceLevelName", "N",
                       *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["P25", "P50", "P75", "P90"])])
+
+
+# Reference SQL (DuckDB dialect) stating what each analysis returns, over the
+# raw table ``salary_records`` and the cleaning view ``ds_salaries_view``.
+
+KNOWN_LEVELS_SQL = ", ".join(f"'{lv}'" for lv in KNOWN_LEVELS)
+
+
+def box_statistics_sql(values_sql: str, group: str) -> str:
+    """Brute-force box statistics over ``values_sql`` (columns ``g``, ``x``).
+
+    Numbers every value by its rank and reads Hazen quartiles at their
+    interpolated ranks; whiskers and outliers follow from the fences.
+    """
+    return f"""
+WITH v AS ({values_sql}),
+r AS (SELECT g, CAST(x AS DOUBLE) AS x, row_number() OVER (PARTITION BY g ORDER BY x) AS i,
+             count(*) OVER (PARTITION BY g) AS n FROM v),
+q AS (SELECT g, n, p, greatest(1.0, least(n, n * p + 0.5)) AS rk
+      FROM (SELECT DISTINCT g, n FROM r) CROSS JOIN (VALUES (0.25), (0.5), (0.75)) ps(p)),
+qv AS (SELECT q.g, q.p,
+              max(CASE WHEN r.i = floor(q.rk) THEN r.x END)
+              + (q.rk - floor(q.rk)) * (max(CASE WHEN r.i = ceil(q.rk) THEN r.x END)
+                                       - max(CASE WHEN r.i = floor(q.rk) THEN r.x END)) AS val
+       FROM q JOIN r ON q.g = r.g GROUP BY q.g, q.p, q.rk),
+s AS (SELECT g, max(CASE WHEN p = 0.25 THEN val END) AS Q1, max(CASE WHEN p = 0.5 THEN val END) AS Median,
+             max(CASE WHEN p = 0.75 THEN val END) AS Q3 FROM qv GROUP BY g),
+b AS (SELECT r.g, count(*) AS N, min(r.x) AS Min, max(r.x) AS Max, avg(r.x) AS Mean,
+             min(CASE WHEN r.x >= s.Q1 - 1.5 * (s.Q3 - s.Q1) THEN r.x END) AS LowerWhisker,
+             max(CASE WHEN r.x <= s.Q3 + 1.5 * (s.Q3 - s.Q1) THEN r.x END) AS UpperWhisker,
+             sum(CASE WHEN r.x < s.Q1 - 1.5 * (s.Q3 - s.Q1) OR r.x > s.Q3 + 1.5 * (s.Q3 - s.Q1)
+                      THEN 1 ELSE 0 END) AS Outliers
+      FROM r JOIN s ON r.g = s.g GROUP BY r.g)
+SELECT b.g AS {group}, N, Min, Q1, Median, Q3, Max, LowerWhisker, UpperWhisker, CAST(Outliers AS BIGINT) AS Outliers,
+       Mean, CAST(CAST(round_even(Mean, 0) AS BIGINT) AS VARCHAR) AS Label
+FROM b JOIN s ON b.g = s.g
+"""
+
+
+AVG_SALARY_BY_EXPERIENCE_SQL = """
+SELECT ExperienceLevelName, count(*) AS JobCount, avg(SalaryInUSD) AS AvgSalaryInUSD
+FROM ds_salaries_view GROUP BY ExperienceLevelName
+"""
+
+AVG_SALARY_BY_TITLE_SQL = """
+SELECT JobTitle, count(*) AS JobCount, avg(SalaryInUSD) AS AvgSalaryInUSD
+FROM ds_salaries_view GROUP BY JobTitle
+"""
+
+AVG_SALARY_BY_EXPERIENCE_AND_YEAR_SQL = """
+SELECT WorkYear, ExperienceLevelName, count(*) AS JobCount, avg(SalaryInUSD) AS AvgSalaryInUSD
+FROM ds_salaries_view WHERE WorkYear IS NOT NULL GROUP BY WorkYear, ExperienceLevelName
+"""
+
+SALARY_BOX_BY_EXPERIENCE_SQL = box_statistics_sql(
+    f"SELECT ExperienceLevelName AS g, SalaryInUSD AS x FROM ds_salaries_view "
+    f"WHERE SalaryInUSD IS NOT NULL AND ExperienceLevelName IN ({KNOWN_LEVELS_SQL})",
+    "ExperienceLevelName")
+
+SALARY_BOX_BY_YEAR_SQL = box_statistics_sql(
+    "SELECT CAST(work_year AS VARCHAR) AS g, salary_in_usd AS x FROM salary_records "
+    "WHERE work_year IS NOT NULL AND salary_in_usd IS NOT NULL",
+    "WorkYear")
+
+SALARY_BOX_BY_TITLE_SQL = (
+    "SELECT JobTitle, N, Min, Q1, Median, Q3, Max, LowerWhisker, UpperWhisker, Outliers, Mean FROM ("
+    + box_statistics_sql(
+        "SELECT JobTitle AS g, SalaryInUSD AS x FROM ds_salaries_view WHERE SalaryInUSD IS NOT NULL "
+        "AND JobTitle IN (SELECT JobTitle FROM ds_salaries_view WHERE JobTitle IS NOT NULL "
+        "GROUP BY JobTitle ORDER BY count(*) DESC, JobTitle LIMIT 10)",
+        "JobTitle")
+    + ")")
+
+SALARY_HISTOGRAM_SQL = """
+WITH v AS (SELECT salary_in_usd AS x FROM salary_records WHERE salary_in_usd IS NOT NULL),
+s AS (SELECT min(x) AS m, count(*) AS n FROM v)
+SELECT CAST(m + 10000 * floor((x - m) / 10000) AS BIGINT) AS BinStart,
+       CAST(m + 10000 * floor((x - m) / 10000) + 10000 AS BIGINT) AS BinEnd,
+       count(*) AS Count, count(*) / (max(n) * 10000.0) AS Density
+FROM v, s GROUP BY BinStart, BinEnd
+"""
+
+SALARY_HISTOGRAM_BY_YEAR_SQL = """
+WITH v AS (SELECT work_year AS y, salary_in_usd AS x FROM salary_records
+           WHERE work_year IS NOT NULL AND salary_in_usd IS NOT NULL),
+s AS (SELECT y, min(x) AS m, count(*) AS n FROM v GROUP BY y)
+SELECT v.y AS WorkYear, CAST(m + 10000 * floor((x - m) / 10000) AS BIGINT) AS BinStart,
+       CAST(m + 10000 * floor((x - m) / 10000) + 10000 AS BIGINT) AS BinEnd,
+       count(*) AS Count, count(*) / (max(n) * 10000.0) AS Density
+FROM v JOIN s ON v.y = s.y GROUP BY v.y, BinStart, BinEnd
+"""
+
+SALARY_DENSITY_SQL = """
+WITH v AS (SELECT CAST(salary_in_usd AS DOUBLE) AS x FROM salary_records WHERE salary_in_usd IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS a, max(x) AS b FROM v),
+g AS (SELECT i AS Point, a + i * (b - a) / 500 AS gx, n, h FROM s, range(500) t(i) WHERE a < b)
+SELECT CAST(Point AS INTEGER) AS Point, gx AS SalaryInUSD,
+       sum(exp(-((gx - x) / h) * ((gx - x) / h) / 2)) / (max(n) * max(h) * sqrt(2 * pi())) AS Density
+FROM g, v GROUP BY Point, gx
+"""
+
+SALARY_DENSITY_BY_EXPERIENCE_SQL = """
+WITH v AS (SELECT ExperienceLevelName AS g, CAST(SalaryInUSD AS DOUBLE) AS x FROM ds_salaries_view
+           WHERE SalaryInUSD IS NOT NULL AND ExperienceLevelName IN ({levels})),
+r AS (SELECT g, x, row_number() OVER (PARTITION BY g ORDER BY x) AS i, count(*) OVER (PARTITION BY g) AS n FROM v),
+q AS (SELECT g, n, p, greatest(1.0, least(n, n * p + 0.5)) AS rk
+      FROM (SELECT DISTINCT g, n FROM r) CROSS JOIN (VALUES (0.25), (0.75)) ps(p)),
+qv AS (SELECT q.g, q.p, max(CASE WHEN r.i = floor(q.rk) THEN r.x END)
+              + (q.rk - floor(q.rk)) * (max(CASE WHEN r.i = ceil(q.rk) THEN r.x END)
+                                       - max(CASE WHEN r.i = floor(q.rk) THEN r.x END)) AS val
+       FROM q JOIN r ON q.g = r.g GROUP BY q.g, q.p, q.rk),
+iqr AS (SELECT g, max(CASE WHEN p = 0.75 THEN val END) - max(CASE WHEN p = 0.25 THEN val END) AS iqr
+        FROM qv GROUP BY g),
+st AS (SELECT v.g, count(*) AS n, stddev_samp(x) AS s, min(x) AS a, max(x) AS b FROM v GROUP BY v.g),
+bw AS (SELECT st.g, n, a, b, greatest(1.059 * least(s, iqr / 1.349) * pow(n, -0.2), (b - a) / 100) AS h
+       FROM st JOIN iqr ON st.g = iqr.g WHERE a < b),
+grid AS (SELECT g, i AS Point, (a - 2 * h) + i * ((b + 2 * h) - (a - 2 * h)) / 99 AS gx, n, h
+         FROM bw, range(100) t(i))
+SELECT grid.g AS ExperienceLevelName, CAST(Point AS INTEGER) AS Point, gx AS SalaryInUSD,
+       sum(exp(-((gx - x) / h) * ((gx - x) / h) / 2)) / (max(n) * max(h) * sqrt(2 * pi())) AS Density
+FROM grid JOIN v ON grid.g = v.g GROUP BY grid.g, Point, gx
+""".format(levels=KNOWN_LEVELS_SQL)
+
+TOP_MAX_SALARY_BY_TITLE_SQL = """
+SELECT JobTitle, max(SalaryInUSD) AS MaxSalary FROM ds_salaries_view
+WHERE JobTitle IS NOT NULL AND SalaryInUSD IS NOT NULL
+GROUP BY JobTitle ORDER BY MaxSalary DESC, JobTitle LIMIT 25
+"""
+
+TOP_INDIVIDUAL_SALARIES_SQL = """
+WITH top AS (SELECT JobTitle, SalaryInUSD FROM ds_salaries_view
+             WHERE JobTitle IS NOT NULL AND SalaryInUSD IS NOT NULL
+             ORDER BY SalaryInUSD DESC, JobTitle LIMIT 25)
+SELECT JobTitle, SalaryInUSD,
+       JobTitle || ' #' || CAST(row_number() OVER (PARTITION BY JobTitle ORDER BY SalaryInUSD DESC) AS VARCHAR) AS JobLabel
+FROM top
+"""
+
+SALARY_BAND_COUNTS_BY_EXPERIENCE_SQL = """
+SELECT ExperienceLevelName, CAST(floor(SalaryInUSD / 10000) * 10000 AS BIGINT) AS Band, count(*) AS Count
+FROM ds_salaries_view WHERE SalaryInUSD IS NOT NULL GROUP BY ExperienceLevelName, Band
+"""

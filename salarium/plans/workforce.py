@@ -79,3 +79,73 @@ def preview_records(clean: DataFrame, n: int = 10) -> DataFrame:
 def title_hierarchy(clean: DataFrame) -> DataFrame:
     """Level subtotals (Depth 1) over title leaves (Depth 2), no grand total."""
     return hierarchy_totals(clean, ["ExperienceLevelName", "JobTitle"], name="JobCount")
+
+
+# Reference SQL (DuckDB dialect) stating what each analysis returns, over the
+# raw table ``salary_records`` and the cleaning view ``ds_salaries_view``.
+
+TOP_JOB_TITLES_SQL = """
+SELECT JobTitle, count(*) AS JobCount FROM ds_salaries_view
+GROUP BY JobTitle ORDER BY JobCount DESC, JobTitle ASC NULLS LAST LIMIT 10
+"""
+
+COMPANY_SIZE_DISTRIBUTION_SQL = """
+SELECT CASE CompanySize WHEN 'S' THEN 'Small' WHEN 'M' THEN 'Medium' WHEN 'L' THEN 'Large' END AS CompanySize,
+       Count, CAST(Count AS DOUBLE) * 100 / CAST((SELECT count(*) FROM ds_salaries_view) AS DOUBLE) AS Percent
+FROM (SELECT CompanySize, count(*) AS Count FROM ds_salaries_view GROUP BY CompanySize)
+"""
+
+TOP_TITLES_BY_EXPERIENCE_SQL = """
+WITH top AS (
+  SELECT JobTitle FROM ds_salaries_view WHERE JobTitle IS NOT NULL
+  GROUP BY JobTitle ORDER BY count(*) DESC, JobTitle LIMIT 5)
+SELECT ExperienceLevelName, JobTitle, count(*) AS Count FROM ds_salaries_view
+WHERE JobTitle IN (SELECT JobTitle FROM top) GROUP BY ExperienceLevelName, JobTitle
+"""
+
+TOP_RESIDENCES_SQL = """
+SELECT EmployeeResidence, count(*) AS Count FROM ds_salaries_view
+GROUP BY EmployeeResidence ORDER BY Count DESC, EmployeeResidence ASC NULLS LAST LIMIT 10
+"""
+
+RECORDS_BY_YEAR_SQL = """
+SELECT CAST(work_year AS VARCHAR) AS WorkYear, count(*) AS Count FROM salary_records
+WHERE work_year IS NOT NULL GROUP BY work_year
+"""
+
+RECORDS_BY_YEAR_AND_COMPANY_REGION_SQL = """
+SELECT WorkYear, CompanyRegion, count(*) AS Count FROM ds_salaries_view
+WHERE WorkYear IS NOT NULL GROUP BY WorkYear, CompanyRegion
+"""
+
+EMPLOYEE_REGION_COUNTS_SQL = """
+SELECT EmployeeRegion, count(*) AS Count,
+       CAST(count(*) AS DOUBLE) * 100 / CAST((SELECT count(*) FROM ds_salaries_view) AS DOUBLE) AS Percent
+FROM ds_salaries_view GROUP BY EmployeeRegion
+"""
+
+TITLE_CODES_SQL = """
+SELECT JobTitle, CAST(dense_rank() OVER (ORDER BY JobTitle) AS INTEGER) AS TitleCode
+FROM (SELECT DISTINCT JobTitle FROM ds_salaries_view WHERE JobTitle IS NOT NULL)
+"""
+
+DISTINCT_COMPANY_COUNTRIES_SQL = """
+SELECT count(DISTINCT CompanyLocation) AS CountryCount FROM ds_salaries_view
+"""
+
+PREVIEW_RECORDS_SQL = """
+SELECT * FROM ds_salaries_view
+ORDER BY WorkYear NULLS LAST, ExperienceLevel NULLS LAST, ExperienceLevelName NULLS LAST,
+         EmploymentType NULLS LAST, EmploymentTypeName NULLS LAST, JobTitle NULLS LAST, Salary NULLS LAST,
+         SalaryCurrency NULLS LAST, SalaryInUSD NULLS LAST, EmployeeResidence NULLS LAST,
+         RemoteRatio NULLS LAST, CompanyLocation NULLS LAST, CompanySize NULLS LAST,
+         EmployeeRegion NULLS LAST, CompanyRegion NULLS LAST
+LIMIT 10
+"""
+
+TITLE_HIERARCHY_SQL = """
+SELECT ExperienceLevelName, JobTitle, 2 AS Depth, count(*) AS JobCount FROM ds_salaries_view
+GROUP BY ExperienceLevelName, JobTitle
+UNION ALL
+SELECT ExperienceLevelName, NULL, 1, count(*) FROM ds_salaries_view GROUP BY ExperienceLevelName
+"""
