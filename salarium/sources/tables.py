@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         base = sc.getCheckpointDir()
     base = base.rstrip("/")
     return "/".join([base, *parts]) if parts else base
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path)) if "://" not in path or path.startswith("file:") else True
