@@ -242,20 +242,35 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
     """
     from salarium.functions.formatting import round_half_even
     cols = list(cols)
+    aggs, names = [], {}
     if complete:
+        # Every pair sees the same rows, so one variance per column and one
+        # covariance per pair suffice.
         df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    aggs, names = [], {}
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            names[(i, j)] = f"_c{i}_{j}"
-            aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(names[(i, j)]))
+        x = {c: F.col(c).cast("double") for c in cols}
+        for i, a in enumerate(cols):
+            aggs.append(F.var_pop(x[a]).alias(f"_v{i}"))
+        for i, a in enumerate(cols):
+            for j, b in enumerate(cols):
+                if j <= i:
+                    continue
+                aggs.append(F.covar_pop(x[a], x[b]).alias(f"_k{i}_{j}"))
+        for i in range(len(cols)):
+            for j in range(i, len(cols)):
+                num = F.col(f"_v{i}") if i == j else F.col(f"_k{i}_{j}")
+                names[(i, j)] = F.try_divide(num, F.sqrt(F.col(f"_v{i}") * F.col(f"_v{j}")))
+    else:
+        for i, a in enumerate(cols):
+            for j, b in enumerate(cols):
+                if j < i:
+                    continue
+                aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_c{i}_{j}"))
+                names[(i, j)] = F.col(f"_c{i}_{j}")
     row = df.agg(*aggs)
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            v = F.col(names[(min(i, j), max(i, j))])
+            v = names[(min(i, j), max(i, j))]
             if digits is not None:
                 v = round_half_even(v, digits)
             cells.append(F.struct(F.lit(a).alias("Var1"), F.lit(b).alias("Var2"), v.alias("value")))
