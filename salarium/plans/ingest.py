@@ -40,3 +40,82 @@ def quarantine_salary_csv(lines: DataFrame, quarantine_table: str = QUARANTINE_T
 def ingest_load_report(lines: DataFrame) -> DataFrame:
     """Per delivery: data, valid and invalid line counts and a redelivery flag."""
     return load_report(lines)
+
+
+# Reference SQL (DuckDB dialect) stating what the feed jobs return, over the
+# raw feed table ``salary_csv_lines``.
+
+_FIELD_RE = r'"(?:[^"]|"")*"|[^,"]*'
+
+PARSED_FEED_SQL = r"""
+WITH u AS (
+  SELECT file_name, line_no, first(line ORDER BY received_at, upload_id) AS line
+  FROM salary_csv_lines GROUP BY file_name, line_no),
+l AS (
+  SELECT file_name, line_no,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+  FROM u),
+d AS (SELECT * FROM l WHERE line_no <> 1 AND line <> ''),
+f AS (
+  SELECT *, CASE WHEN regexp_full_match(line, '(FIELD)(,(FIELD))*') THEN
+              list_transform(regexp_extract_all(',' || line, ',(FIELD)', 1),
+                             lambda x: nullif(CASE WHEN starts_with(x, '"')
+                                              THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                                              ELSE x END, '')) END AS fields
+  FROM d),
+c AS (
+  SELECT *, coalesce(len(fields) = 11, false) AS count_ok,
+         coalesce(len(fields) = 11
+                  AND (fields[1] IS NULL OR (regexp_full_match(fields[1], '-?[0-9]+') AND try_cast(fields[1] AS INTEGER) IS NOT NULL))
+                  AND (fields[5] IS NULL OR (regexp_full_match(fields[5], '-?[0-9]+') AND try_cast(fields[5] AS BIGINT) IS NOT NULL))
+                  AND (fields[7] IS NULL OR (regexp_full_match(fields[7], '-?[0-9]+') AND try_cast(fields[7] AS INTEGER) IS NOT NULL))
+                  AND (fields[9] IS NULL OR (regexp_full_match(fields[9], '-?[0-9]+') AND try_cast(fields[9] AS INTEGER) IS NOT NULL)),
+                  false) AS ints_ok
+  FROM f)
+SELECT file_name, line_no, line, fields,
+       CASE WHEN NOT count_ok THEN 'field_count' WHEN NOT ints_ok THEN 'bad_integer' END AS reason
+FROM c
+""".replace("FIELD", _FIELD_RE)
+
+INGEST_SALARY_CSV_SQL = f"""
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+       CAST(fields[1] AS INTEGER) AS work_year, fields[2] AS experience_level, fields[3] AS employment_type,
+       fields[4] AS job_title, CAST(fields[5] AS BIGINT) AS salary, fields[6] AS salary_currency,
+       CAST(fields[7] AS INTEGER) AS salary_in_usd, fields[8] AS employee_residence,
+       CAST(fields[9] AS INTEGER) AS remote_ratio, fields[10] AS company_location, fields[11] AS company_size
+FROM ({PARSED_FEED_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINE_SALARY_CSV_SQL = f"""
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line, reason
+FROM ({PARSED_FEED_SQL}) WHERE reason IS NOT NULL
+"""
+
+HEADCOUNT_BY_YEAR_AND_LEVEL_SQL = f"""
+SELECT work_year AS WorkYear,
+       CASE trim(experience_level) WHEN 'EN' THEN 'Entry-level/Junior' WHEN 'MI' THEN 'Mid-level/Intermediate'
+         WHEN 'SE' THEN 'Senior-level/Expert' WHEN 'EX' THEN 'Executive-level/Director' ELSE 'Unknown' END
+         AS ExperienceLevelName,
+       count(*) AS Count
+FROM ({INGEST_SALARY_CSV_SQL}) GROUP BY 1, 2
+"""
+
+INGEST_LOAD_REPORT_SQL = PARSED_FEED_SQL.replace(
+    "first(line ORDER BY received_at, upload_id) AS line\n  FROM salary_csv_lines GROUP BY file_name, line_no",
+    "upload_id, first(line) AS line\n  FROM salary_csv_lines GROUP BY upload_id, file_name, line_no"
+).replace("SELECT file_name, line_no,\n         CASE WHEN ends_with",
+          "SELECT upload_id, file_name, line_no,\n         CASE WHEN ends_with"
+).replace("SELECT file_name, line_no, line, fields,", "SELECT upload_id, file_name, line_no, line, fields,")
+INGEST_LOAD_REPORT_SQL = f"""
+WITH p AS ({INGEST_LOAD_REPORT_SQL}),
+up AS (SELECT upload_id, min(file_name) AS file_name, min(timezone('UTC', received_at)) AS received_at
+       FROM salary_csv_lines GROUP BY upload_id),
+n AS (SELECT upload_id, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS invalid_lines FROM p GROUP BY upload_id)
+SELECT up.upload_id, up.file_name, up.received_at, coalesce(n.data_lines, 0) AS data_lines,
+       coalesce(n.valid_lines, 0) AS valid_lines, coalesce(n.invalid_lines, 0) AS invalid_lines,
+       EXISTS (SELECT 1 FROM up o WHERE o.file_name = up.file_name AND o.upload_id <> up.upload_id
+               AND (o.received_at < up.received_at OR (o.received_at = up.received_at AND o.upload_id < up.upload_id)))
+         AS redelivery
+FROM up LEFT JOIN n ON up.upload_id = n.upload_id
+"""

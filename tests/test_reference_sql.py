@@ -9,7 +9,7 @@ import os
 import pytest
 
 from salarium import jobs
-from salarium.plans import experience, geography, modelling, quality, remote, salary, workforce
+from salarium.plans import experience, geography, ingest, modelling, quality, remote, salary, workforce
 from salarium.plans.clean import clean_view_sql, with_clean_view
 from tests.support import run_sql, same_rows
 
@@ -67,6 +67,11 @@ CASES = {
     "raw_column_profile": quality.RAW_COLUMN_PROFILE_SQL,
     "exact_duplicate_records": quality.EXACT_DUPLICATE_RECORDS_SQL,
     "unmapped_code_report": quality.UNMAPPED_CODE_REPORT_SQL,
+    "ingest_salary_csv": ingest.INGEST_SALARY_CSV_SQL,
+    "quarantine_salary_csv": ingest.QUARANTINE_SALARY_CSV_SQL,
+    "ingest_load_report": ingest.INGEST_LOAD_REPORT_SQL,
+    "stream_ingest_salary_csv": ingest.INGEST_SALARY_CSV_SQL,
+    "headcount_by_year_and_level_stream": ingest.HEADCOUNT_BY_YEAR_AND_LEVEL_SQL,
 }
 FOLDERS = ["odd", "sf0.001"]
 
