@@ -33,39 +33,60 @@ def value_frequencies(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
             .agg(F.count(F.lit(1)).alias("_f")))
 
 
-def _running(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_cum`` (rows at or below the value) and ``_n`` (rows of the group)."""
-    part = list(keys) if keys else [F.lit(0)]
-    run = Window.partitionBy(*part).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (freq.withColumn("_cum", F.sum("_f").over(run))
-            .withColumn("_n", F.sum("_f").over(Window.partitionBy(*part))))
-
-
-def _hazen(p: float) -> tuple[Column, ...]:
-    """Aggregates giving the Hazen p-quantile from ``_cum``/``_n``/``_v`` rows.
-
-    Rank r = clamp(n*p + 0.5, 1, n); the value at integer rank k is the
-    smallest value whose cumulative count reaches k; interpolate between
-    floor(r) and ceil(r).
+def hazen_quantiles(freq: DataFrame, keys: Sequence[str], probs: dict[str, float],
+                    bucket_width: float = 1024.0) -> DataFrame:
+    """Exact Hazen quantiles per group from value frequencies ``(keys, _v, _f)``.
+
+    The p-quantile sits at the 1-based rank r = clamp(n*p + 0.5, 1, n); the
+    value at integer rank k is the smallest value whose cumulative count
+    reaches k, and the result interpolates between ranks floor(r) and
+    ceil(r).  Selection runs in two levels so that no task holds a whole
+    group: values are first counted per bucket of ``bucket_width``
+    (cumulated over the small bucket table), then only the buckets that
+    contain a wanted rank are ranked value by value, each bucket on its own.
+    For integer data a bucket holds at most ``bucket_width`` distinct values.
+
+    Returns ``keys`` plus one double column per name in ``probs``.
     """
+    if not keys:
+        return hazen_quantiles(freq.withColumn("_g", F.lit(0)), ["_g"], probs, bucket_width).drop("_g")
+    keys = list(keys)
+    width = float(bucket_width)
+    bucketed = freq.withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
+    part = keys
+    buckets = bucketed.groupBy(*keys, "_b").agg(F.sum("_f").alias("_bn"))
+    run = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = (buckets.withColumn("_bc", F.sum("_bn").over(run))
+               .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*part))))
     n = F.col("_n").cast("double")
-    r = F.greatest(F.lit(1.0), F.least(n, n * F.lit(p) + F.lit(0.5)))
-    lo, hi = F.floor(r), F.ceil(r)
-    x_lo = F.min(F.when(F.col("_cum") >= lo, F.col("_v")))
-    x_hi = F.min(F.when(F.col("_cum") >= hi, F.col("_v")))
-    frac = F.max(r - lo)
-    return x_lo, x_hi, frac
-
-
-def quantile_columns(probs: dict[str, float]) -> list[Column]:
+    wanted = F.array(*[F.struct(F.lit(name).alias("q"), F.greatest(F.lit(1.0), F.least(n, n * F.lit(p) + F.lit(0.5)))
+                                .alias("r")) for name, p in probs.items()])
+    # The last bucket of each group carries the group's total: one row per group.
+    totals = buckets.where(F.col("_bc") == F.col("_n")).select(*keys, "_n")
+    targets = (totals.select(*keys, F.explode(wanted).alias("_t"))
+               .select(*keys, F.col("_t.q").alias("_q"), F.col("_t.r").alias("_r"))
+               .select("*", F.explode(F.array(F.floor("_r"), F.ceil("_r"))).alias("_k")))
+    located = (_null_safe_join(targets, buckets.select(*keys, "_b", "_bc", "_bn"), keys)
+               .where((F.col("_bc") - F.col("_bn") < F.col("_k")) & (F.col("_k") <= F.col("_bc")))
+               .select(*keys, "_q", "_r", "_k", "_b", (F.col("_bc") - F.col("_bn")).alias("_before")))
+    wanted_buckets = located.select(*[F.col(k).alias(f"_w_{k}") for k in keys + ["_b"]])
+    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in keys + ["_b"]])
+    inside = bucketed.join(wanted_buckets, match, "left_semi")
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_rc", F.sum("_f").over(within))
+    hits = (_null_safe_join(ranked, located, keys + ["_b"])
+            .where(F.col("_before") + F.col("_rc") >= F.col("_k")))
     cols = []
-    for name, p in probs.items():
-        x_lo, x_hi, frac = _hazen(p)
-        cols.append((x_lo.cast("double") + frac * (x_hi.cast("double") - x_lo.cast("double"))).alias(name))
-    return cols
+    for name in probs:
+        this = F.col("_q") == F.lit(name)
+        lo = F.min(F.when(this & (F.col("_k") == F.floor("_r")), F.col("_v"))).cast("double")
+        hi = F.min(F.when(this & (F.col("_k") == F.ceil("_r")), F.col("_v"))).cast("double")
+        frac = F.max(F.when(this, F.col("_r") - F.floor("_r")))
+        cols.append((lo + frac * (hi - lo)).alias(name))
+    return hits.groupBy(*keys).agg(*cols)
 
 
-def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def box_summary(df: DataFrame, keys: Sequence[str], value: str, bucket_width: float = 1024.0) -> DataFrame:
     """Count, extremes, Hazen quartiles, 1.5-IQR whiskers, outlier count and mean per group.
 
     Columns: keys, N, Min, Q1, Median, Q3, Max, LowerWhisker, UpperWhisker,
@@ -73,14 +94,14 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     the box; outliers are the rows beyond them.
     """
     keys = list(keys)
-    freq = _running(value_frequencies(df, keys, value), keys)
-    stats = freq.groupBy(*keys).agg(
-        F.max("_n").alias("N"),
+    freq = value_frequencies(df, keys, value)
+    quart = hazen_quantiles(freq, keys, {"Q1": 0.25, "Median": 0.5, "Q3": 0.75}, bucket_width)
+    basic = freq.groupBy(*keys).agg(
+        F.sum("_f").alias("N"),
         F.min("_v").cast("double").alias("Min"),
-        *quantile_columns({"Q1": 0.25, "Median": 0.5, "Q3": 0.75}),
         F.max("_v").cast("double").alias("Max"),
-        (F.sum(F.col("_f") * F.col("_v")) / F.max("_n")).cast("double").alias("Mean"),
-    )
+        (F.sum(F.col("_f") * F.col("_v")) / F.sum("_f")).cast("double").alias("Mean"))
+    stats = _null_safe_join(basic, quart, keys)
     fences = stats.select(
         *keys,
         (F.col("Q1") - F.lit(1.5) * (F.col("Q3") - F.col("Q1"))).alias("_lf"),
@@ -155,7 +176,7 @@ def kde(df: DataFrame, value: str, points: int = 500, out_name: str | None = Non
 
 
 def grouped_kde(df: DataFrame, keys: Sequence[str], value: str, points: int = 100,
-                out_name: str | None = None) -> DataFrame:
+                out_name: str | None = None, bucket_width: float = 1024.0) -> DataFrame:
     """Kernel density per group, each with its own bandwidth and range.
 
     h = 1.059 * min(s, IQR/1.349) * n^(-1/5), raised to (max-min)/100 when
@@ -166,8 +187,7 @@ def grouped_kde(df: DataFrame, keys: Sequence[str], value: str, points: int = 10
     keys = list(keys)
     out_name = out_name or value
     freq = value_frequencies(df, keys, value)
-    run = _running(freq, keys)
-    quart = run.groupBy(*keys).agg(*quantile_columns({"_q1": 0.25, "_q3": 0.75}))
+    quart = hazen_quantiles(freq, keys, {"_q1": 0.25, "_q3": 0.75}, bucket_width)
     spread = (df.where(F.col(value).isNotNull()).groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(F.col(value)).alias("_s"),
                    F.min(value).cast("double").alias("_a"), F.max(value).cast("double").alias("_b")))

@@ -177,3 +177,27 @@ def test_title_hierarchy_keeps_null_leaf(spark):
     raw = raw_rows(spark, {"job_title": None}, {"job_title": "A"}, {"job_title": "A"})
     got = sorted((r.JobTitle or "", r.Depth, r.JobCount) for r in workforce.title_hierarchy(clean_salaries(raw)).collect())
     assert got == [("", 1, 3), ("", 2, 1), ("A", 2, 2)]
+
+
+def _hazen(xs, p):
+    xs = sorted(xs)
+    n = len(xs)
+    r = min(max(n * p + 0.5, 1.0), float(n))
+    lo, hi = math.floor(r), math.ceil(r)
+    return xs[lo - 1] + (r - lo) * (xs[hi - 1] - xs[lo - 1])
+
+
+@pytest.mark.parametrize("width", [1.0, 7.0, 1024.0])
+def test_quantiles_match_brute_force_across_buckets(spark, width):
+    import random
+    rnd = random.Random(int(width))
+    rows = [(g, rnd.choice([rnd.randint(-50, 400), 1000, 20000]) if g != "c" else 5)
+            for g in "abc" for _ in range(rnd.randint(1, 60))]
+    rows.append(("a", None))
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: r for r in box_summary(df, ["g"], "v", bucket_width=width).collect()}
+    for g in "abc":
+        xs = [v for k, v in rows if k == g and v is not None]
+        for name, p in [("Q1", 0.25), ("Median", 0.5), ("Q3", 0.75)]:
+            assert math.isclose(getattr(got[g], name), _hazen(xs, p), rel_tol=1e-12, abs_tol=1e-12)
+        assert got[g].N == len(xs)
