@@ -41,6 +41,7 @@ from salarium.operators.stats import (
     melt,
     ols_fit,
     ols_trend,
+    pair_profile,
     pearson,
     standardize,
 )
@@ -59,7 +60,7 @@ __all__ = [
     "drop_self_flows", "exact_mean", "extrema_by", "factor_encode", "filter_equals",
     "grouped_kde", "hierarchy_totals", "histogram", "index_edges", "kde", "keep_top_values",
     "kmeans", "linear_forecast", "mean_by", "melt", "minmax_scale", "node_set",
-    "occurrence_number", "ols_fit", "ols_trend", "pearson", "pivot_table", "preview",
+    "occurrence_number", "ols_fit", "ols_trend", "pair_profile", "pearson", "pivot_table", "preview",
     "project", "sample_rows", "share_of_total", "share_within", "small_dense_codes",
     "sort_by", "sort_by_levels", "standardize", "tag", "top_k", "top_per_group",
     "union_all", "weighted_grid", "with_iso3",

@@ -297,6 +297,36 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
     return row.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
 
 
+def pair_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Joint counts and Pearson correlation for every ordered pair of numeric columns.
+
+    Columns: Var1, Var2, X, Y, Count, Correlation.  NULLs drop out pair by
+    pair; a column paired with itself gives its marginal counts.  Rows first
+    collapse to distinct tuples with a count, then every tuple emits its
+    ordered pairs (a fixed fan-out); correlations come from the joint counts
+    in two passes (means, then centred sums), NULL when a side is constant.
+    """
+    cols = list(cols)
+    tuples = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+    cells = [F.struct(F.lit(a).alias("Var1"), F.lit(b).alias("Var2"),
+                      F.col(a).cast("double").alias("X"), F.col(b).cast("double").alias("Y"))
+             for a in cols for b in cols]
+    pairs = (tuples.select(F.explode(F.array(*cells)).alias("_p"), "_w")
+             .select("_p.*", "_w")
+             .where(F.col("X").isNotNull() & F.col("Y").isNotNull()))
+    joint = pairs.groupBy("Var1", "Var2", "X", "Y").agg(F.sum("_w").cast("long").alias("Count"))
+    means = joint.groupBy("Var1", "Var2").agg(
+        (F.sum(F.col("Count") * F.col("X")) / F.sum("Count")).alias("_mx"),
+        (F.sum(F.col("Count") * F.col("Y")) / F.sum("Count")).alias("_my"))
+    centred = joint.join(means, ["Var1", "Var2"])
+    dx, dy = F.col("X") - F.col("_mx"), F.col("Y") - F.col("_my")
+    corr = centred.groupBy("Var1", "Var2").agg(
+        F.try_divide(F.sum(F.col("Count") * dx * dy),
+                     F.sqrt(F.sum(F.col("Count") * dx * dx) * F.sum(F.col("Count") * dy * dy)))
+        .alias("Correlation"))
+    return joint.join(corr, ["Var1", "Var2"]).select("Var1", "Var2", "X", "Y", "Count", "Correlation")
+
+
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],
          var_name: str = "Var2", value_name: str = "value") -> DataFrame:
     """Wide to long."""

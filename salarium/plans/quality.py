@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from salarium.functions.cleaning import trim_spaces
+from salarium.sources.tables import values_frame
 from salarium.vocab import EMPLOYMENT_NAMES, LEVEL_NAMES, RAW_COLUMNS, REMOTE_RATIOS, SIZE_CODES
 
 
@@ -30,7 +31,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         F.sum(F.when(blank, F.col("_n")).otherwise(0)).cast("long").alias("blank_count"),
         F.count(F.col("value")).cast("long").alias("distinct_count"))
     # An empty table still reports every column.
-    names = raw.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = values_frame(raw.sparkSession, ["column_name"], [(c,) for c in cols])
     return (names.join(prof, "column_name", "left")
             .select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                      for c in ["row_count", "null_count", "blank_count", "distinct_count"]]))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -69,3 +72,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         base = sc.getCheckpointDir()
     base = base.rstrip("/")
     return "/".join([base, *parts]) if parts else base
+
+
+def values_frame(spark: SparkSession, names: Sequence[str], rows: Sequence[Sequence]) -> DataFrame:
+    """A small DataFrame of literal rows, built inside the JVM (a local relation).
+
+    For declared vocabularies and grids; no data passes through Python
+    workers.  ``rows`` must not be empty.
+    """
+    structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -201,3 +201,27 @@ def test_quantiles_match_brute_force_across_buckets(spark, width):
         for name, p in [("Q1", 0.25), ("Median", 0.5), ("Q3", 0.75)]:
             assert math.isclose(getattr(got[g], name), _hazen(xs, p), rel_tol=1e-12, abs_tol=1e-12)
         assert got[g].N == len(xs)
+
+
+def test_csv_round_trip_and_catalog(spark, tmp_path):
+    from salarium.sources import create_view, list_columns, read_csv, save_table, scan_table
+    from salarium.plans.clean import clean_view_sql
+    from tests.helpers import RAW_SCHEMA
+    # Made-up rows with padding, an empty string and NULLs.
+    raw = raw_rows(spark, {"experience_level": " SE", "job_title": "Lead, Data"},
+                   {"company_size": "", "salary_in_usd": None}, {"job_title": None})
+    path = str(tmp_path / "records")
+    (raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path))
+    back = read_csv(spark, path, RAW_SCHEMA)
+    inferred = read_csv(spark, path)
+    assert back.count() == 3 and len(inferred.columns) == 11
+    def norm(rows):
+        # A CSV round trip may read the empty string back as NULL.
+        return sorted(repr(tuple(None if v == "" else v for v in r)) for r in rows)
+
+    assert norm(back.collect()) == norm(raw.collect())
+    save_table(raw, "csv_round_trip")
+    view = create_view(spark, "csv_round_trip_view", clean_view_sql("csv_round_trip"))
+    assert [r.col_name for r in list_columns(spark, "csv_round_trip_view").collect()] == view.columns
+    assert scan_table(spark, "csv_round_trip_view").count() == 3
