@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salarium.plans import experience, geography, modelling, remote, salary, workforce
 from salarium.plans.clean import CLEAN_TABLE, clean_salaries
-from salarium.sources.tables import save_table
+from salarium.sources.tables import save_table, values_frame
 
 
 def dashboard_analyses() -> dict[str, Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]]:
@@ -55,13 +57,15 @@ def dashboard_analyses() -> dict[str, Callable[[DataFrame, DataFrame, DataFrame,
 
 def refresh_dashboards(spark: SparkSession, records: DataFrame, codes: DataFrame,
                        transitions: DataFrame, snapshot_table: str = "ds_salaries_snapshot",
-                       prefix: str = "") -> DataFrame:
+                       prefix: str = "", parallel: int = 4) -> DataFrame:
     """Rebuild all dashboard tables from one snapshot and report their row counts.
 
     The raw records are written once as the snapshot table, so every
     analysis reads the same rows even if the source changes meanwhile; the
     cleaned view is derived from that snapshot.  Each analysis overwrites
     the table ``prefix + name``, so a rerun after a stop rewrites all.
+    Up to ``parallel`` analyses run as concurrent Spark jobs, so small
+    aggregations fill the cluster's task slots while large ones run.
     Returns one ``(analysis, row_count)`` row per analysis, counted from the
     written tables.
     """
@@ -69,11 +73,15 @@ def refresh_dashboards(spark: SparkSession, records: DataFrame, codes: DataFrame
     clean = clean_salaries(raw)
     codes = save_table(codes, snapshot_table + "_country_codes")
     transitions = save_table(transitions, snapshot_table + "_role_transitions")
-    counts = []
-    for name, build in dashboard_analyses().items():
+    def rebuild(item):
+        name, build = item
         out = save_table(build(raw, clean, codes, transitions), prefix + name)
-        counts.append((name, out.count()))
-    return spark.createDataFrame(counts, "analysis string, row_count bigint")
+        return name, out.count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(rebuild, dashboard_analyses().items()))
+    report = values_frame(spark, ["analysis", "row_count"], [(n, int(c)) for n, c in counts])
+    return report.select("analysis", F.col("row_count").cast("long").alias("row_count"))
 
 
 __all__ = ["CLEAN_TABLE", "dashboard_analyses", "refresh_dashboards"]
