@@ -268,6 +268,16 @@ def experience_counts_by_country(spark: SparkSession, data_dir: str) -> DataFram
     """Job for :func:`salarium.plans.geography.experience_counts_by_country`."""
     return geography.experience_counts_by_country(cleaned(spark, data_dir), country_codes(spark, data_dir))
 
+def salary_box_by_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job for :func:`salarium.plans.salary.salary_box_by_company_size`."""
+    return salary.salary_box_by_company_size(cleaned(spark, data_dir))
+
+
+def remote_share_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job for :func:`salarium.plans.remote.remote_share_by_experience`."""
+    return remote.remote_share_by_experience(cleaned(spark, data_dir))
+
+
 def unmapped_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job for :func:`salarium.plans.quality.unmapped_code_report`."""
     return quality.unmapped_code_report(raw_records(spark, data_dir), country_codes(spark, data_dir))

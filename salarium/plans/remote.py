@@ -63,6 +63,13 @@ def remote_share_by_region(clean: DataFrame) -> DataFrame:
     return share_within(counts, ["EmployeeRegion"], "Count", "Share")
 
 
+def remote_share_by_experience(clean: DataFrame) -> DataFrame:
+    """Rows and share per (level, ratio) over the three standard ratios, within each level."""
+    rows = clean.where(F.col("RemoteRatio").isin(REMOTE_RATIOS))
+    counts = count_by(rows, ["ExperienceLevelName", "RemoteRatio"], "Count")
+    return share_within(counts, ["ExperienceLevelName"], "Count", "Share")
+
+
 def avg_salary_by_size_and_remote(clean: DataFrame) -> DataFrame:
     """Rows and mean salary per exact size code and standard remote ratio."""
     rows = clean.where(F.col("CompanySize").isin(SIZE_CODES) & F.col("RemoteRatio").isin(REMOTE_RATIOS))
@@ -132,3 +139,11 @@ SELECT CompanySize, RemoteRatio, count(*) AS JobCount, avg(SalaryInUSD) AS AvgSa
 FROM ds_salaries_view WHERE CompanySize IN ('S', 'M', 'L') AND RemoteRatio IN (0, 50, 100)
 GROUP BY CompanySize, RemoteRatio
 """
+
+REMOTE_SHARE_BY_EXPERIENCE_SQL = """
+WITH c AS (SELECT ExperienceLevelName, RemoteRatio, count(*) AS Count FROM ds_salaries_view
+           WHERE RemoteRatio IN (0, 50, 100) GROUP BY 1, 2)
+SELECT ExperienceLevelName, RemoteRatio, Count,
+       CAST(Count AS DOUBLE) / sum(Count) OVER (PARTITION BY ExperienceLevelName) AS Share
+FROM c
+"""

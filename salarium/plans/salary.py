@@ -11,7 +11,7 @@ from salarium.operators.joins import keep_top_values
 from salarium.operators.ordering import top_k
 from salarium.operators.stats import box_summary, grouped_kde, histogram, kde
 from salarium.operators.windows import occurrence_number
-from salarium.vocab import KNOWN_LEVELS
+from salarium.vocab import KNOWN_LEVELS, SIZE_CODES
 
 BOX_COLUMNS = ["N", "Min", "Q1", "Median", "Q3", "Max", "LowerWhisker", "UpperWhisker",
                "Outliers", "Mean"]
@@ -60,6 +60,12 @@ def salary_box_by_title(clean: DataFrame, k: int = 10) -> DataFrame:
     return box_summary(top, ["JobTitle"], "SalaryInUSD")
 
 
+def salary_box_by_company_size(clean: DataFrame) -> DataFrame:
+    """Box statistics of salary per company size (exact codes S, M, L), with a mean label."""
+    rows = clean.where(F.col("CompanySize").isin(SIZE_CODES)).select("CompanySize", "SalaryInUSD")
+    return _with_mean_label(box_summary(rows, ["CompanySize"], "SalaryInUSD"))
+
+
 def salary_density_by_experience(clean: DataFrame, points: int = 100) -> DataFrame:
     """Kernel density of salary per known level, each with its own bandwidth and range."""
     return grouped_kde(_known_levels(clean), ["ExperienceLevelName"], "SalaryInUSD", points)
@@ -260,3 +266,8 @@ SALARY_BAND_COUNTS_BY_EXPERIENCE_SQL = """
 SELECT ExperienceLevelName, CAST(floor(SalaryInUSD / 10000) * 10000 AS BIGINT) AS Band, count(*) AS Count
 FROM ds_salaries_view WHERE SalaryInUSD IS NOT NULL GROUP BY ExperienceLevelName, Band
 """
+
+SALARY_BOX_BY_COMPANY_SIZE_SQL = box_statistics_sql(
+    "SELECT CompanySize AS g, SalaryInUSD AS x FROM ds_salaries_view "
+    "WHERE SalaryInUSD IS NOT NULL AND CompanySize IN ('S', 'M', 'L')",
+    "CompanySize")

@@ -67,6 +67,8 @@ CASES = {
     "raw_column_profile": quality.RAW_COLUMN_PROFILE_SQL,
     "exact_duplicate_records": quality.EXACT_DUPLICATE_RECORDS_SQL,
     "unmapped_code_report": quality.UNMAPPED_CODE_REPORT_SQL,
+    "salary_box_by_company_size": salary.SALARY_BOX_BY_COMPANY_SIZE_SQL,
+    "remote_share_by_experience": remote.REMOTE_SHARE_BY_EXPERIENCE_SQL,
     "ingest_salary_csv": ingest.INGEST_SALARY_CSV_SQL,
     "quarantine_salary_csv": ingest.QUARANTINE_SALARY_CSV_SQL,
     "ingest_load_report": ingest.INGEST_LOAD_REPORT_SQL,
