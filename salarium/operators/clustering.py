@@ -122,8 +122,8 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
     order_by = order_by or cols[0]
     data = df if weight else df.withColumn("_w", F.lit(1.0))
     wcol = weight or "_w"
-    # Spread the rows over the available task slots (about 5,000 rows per
-    # task at least), so every pass runs in parallel even on small inputs.
+    # Spread the rows over the available task slots, about 5,000 rows
+    # per task at least, so every pass runs in parallel even on small inputs.
     cached = data.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
     parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / 5000)))
@@ -179,6 +179,7 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
                          .alias("_sig"), F.count(F.lit(1)).alias("_n"))
                     .collect())
             sig = sorted((r["_c"], r["_sig"], r["_n"]) for r in rows)
+            _log_iteration("refine", [best], costs)
             if sig == signature:
                 break
             signature = sig

@@ -117,3 +117,14 @@ def test_headcount_stream_matches_batch_counts(spark, feed):
     counts = sorted((r.WorkYear or 0, r.ExperienceLevelName, r.Count) for r in got.collect())
     assert counts == [(0, "Unknown", 1), (2021, "Executive-level/Director", 1), (2022, "Mid-level/Intermediate", 1),
                       (2023, "Entry-level/Junior", 1), (2023, "Senior-level/Expert", 2)]
+
+
+def test_stream_starts_over_when_its_table_was_replaced(spark, feed):
+    src = tempfile.mkdtemp(prefix="feed-", dir=tempfile.gettempdir())
+    _write_deliveries(spark, src, feed, [1, 2, 3])
+    first, _ = stream_ingest(spark, src, "*.parquet", table="r_records", quarantine_table="r_quarantine")
+    n = first.count()
+    # Another job replaces the table; the stream's progress no longer describes it.
+    spark.createDataFrame([], "x int").write.mode("overwrite").saveAsTable("r_records")
+    again, _ = stream_ingest(spark, src, "*.parquet", table="r_records", quarantine_table="r_quarantine")
+    assert again.count() == n == 6
