@@ -57,19 +57,22 @@ def list_columns(spark: SparkSession, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
-    The directory comes from the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Only a local-mode session without
-    one gets a fresh private folder, so streaming progress and snapshots
+    The directory comes from the session: the configured
+    ``spark.checkpoint.dir`` (stable across applications, so streaming
+    progress survives restarts), else the one set with
+    ``SparkContext.setCheckpointDir``.  Only a local-mode session without
+    either gets a fresh private folder, so streaming progress and snapshots
     always live on storage every executor can reach.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        base = tempfile.mkdtemp(prefix="salarium-")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="salarium-"))
         base = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     base = base.rstrip("/")
     return "/".join([base, *parts]) if parts else base
 
