@@ -297,17 +297,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
     return row.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
 
 
-def pair_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def pair_profile(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
     """Joint counts and Pearson correlation for every ordered pair of numeric columns.
 
     Columns: Var1, Var2, X, Y, Count, Correlation.  NULLs drop out pair by
-    pair; a column paired with itself gives its marginal counts.  Rows first
+    pair; a column paired with itself gives its marginal counts.  With
+    ``weight`` each input row stands for that many rows.  Rows first
     collapse to distinct tuples with a count, then every tuple emits its
     ordered pairs (a fixed fan-out); correlations come from the joint counts
     in two passes (means, then centred sums), NULL when a side is constant.
     """
     cols = list(cols)
-    tuples = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    tuples = df.groupBy(*cols).agg(measure.alias("_w"))
     cells = [F.struct(F.lit(a).alias("Var1"), F.lit(b).alias("Var2"),
                       F.col(a).cast("double").alias("X"), F.col(b).cast("double").alias("Y"))
              for a in cols for b in cols]
