@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +26,54 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.schema(schema).csv(path)
 
 
+# Table folders this process created itself (outside the managed default),
+# which it may therefore overwrite in place.
+_OWN_LOCATIONS: set[str] = set()
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the managed table ``name`` with ``df`` and return a reader of it."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Overwrite the table ``name`` with ``df`` and return a reader of it.
+
+    Normally a managed table.  A catalog that does not outlive the session
+    (the in-memory one) can leave a managed table's folder behind; then the
+    table is kept at a fresh folder under the warehouse instead, and the
+    old files are left untouched.
+    """
+    spark = df.sparkSession
+
+    def write(path: str | None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(name)
+
+    def fresh_path() -> str:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/{name}_{uuid.uuid4().hex[:12]}"
+        _OWN_LOCATIONS.add(path)
+        return path
+
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "MANAGED":
+        current = _location(spark, name)
+        own = next((p for p in _OWN_LOCATIONS if current and current.rstrip("/").endswith(p.split(":", 1)[-1])),
+                   None)
+        write(own or fresh_path())
+    else:
+        try:
+            write(None)
+        except PySparkException as exc:
+            if "LOCATION_ALREADY_EXISTS" not in str(exc):
+                raise
+            write(fresh_path())
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def create_view(spark: SparkSession, name: str, select_sql: str, persistent: bool = True) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hand-checked edge cases of the cleaning view, operators and analyses."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,3 +226,16 @@ def test_csv_round_trip_and_catalog(spark, tmp_path):
     view = create_view(spark, "csv_round_trip_view", clean_view_sql("csv_round_trip"))
     assert [r.col_name for r in list_columns(spark, "csv_round_trip_view").collect()] == view.columns
     assert scan_table(spark, "csv_round_trip_view").count() == 3
+
+
+def test_save_table_beside_a_leftover_folder(spark):
+    from salarium.sources import save_table
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").split(":", 1)[-1]
+    leftover = os.path.join(warehouse, "orphan_table")
+    # A folder left by an earlier session whose catalog is gone.
+    spark.range(3).write.mode("overwrite").parquet(leftover)
+    out = save_table(spark.range(5), "orphan_table")
+    assert out.count() == 5
+    assert spark.read.parquet(leftover).count() == 3
+    again = save_table(spark.range(7), "orphan_table")
+    assert again.count() == 7
