@@ -57,7 +57,7 @@ def dashboard_analyses() -> dict[str, Callable[[DataFrame, DataFrame, DataFrame,
 
 def refresh_dashboards(spark: SparkSession, records: DataFrame, codes: DataFrame,
                        transitions: DataFrame, snapshot_table: str = "ds_salaries_snapshot",
-                       prefix: str = "", parallel: int = 4) -> DataFrame:
+                       prefix: str = "", parallel: int = 8) -> DataFrame:
     """Rebuild all dashboard tables from one snapshot and report their row counts.
 
     The raw records are written once as the snapshot table, so every
