@@ -125,15 +125,15 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
     # Spread the rows over the available task slots, about 5,000 rows
     # per task at least, so every pass runs in parallel even on small inputs.
     cached = data.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
+    moments = cached.agg(F.count(F.lit(1)).alias("_n"),
+                         *[(F.sum(F.col(wcol) * F.col(c) * F.col(c)) / F.sum(wcol)
+                            - F.pow(F.sum(F.col(wcol) * F.col(c)) / F.sum(wcol), 2)).alias(c) for c in cols]).first()
+    n = moments["_n"]
     parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / 5000)))
     data = cached.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     cached.unpersist()
     try:
-        variances = data.agg(*[(F.sum(F.col(wcol) * F.col(c) * F.col(c)) / F.sum(wcol)
-                                - F.pow(F.sum(F.col(wcol) * F.col(c)) / F.sum(wcol), 2)).alias(c)
-                               for c in cols]).first()
-        limit = tol * sum(max(0.0, float(variances[c] or 0.0)) for c in cols) / len(cols)
+        limit = tol * sum(max(0.0, float(moments[c] or 0.0)) for c in cols) / len(cols)
         centers = _init_centers(data, cols, wcol, k, seeds)
         active = list(range(len(seeds)))
         costs = [math.inf] * len(seeds)
