@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from salarium.llm.storage import settle
 from salarium.llm.suffixes import Texts, shared_with_neighbour, suffix_array
+from salarium.llm.words import text_blocks
 
-#: Bytes of text hashed, or of strings suffix-sorted, at a time.
-HASH_BLOCK, SORT_BLOCK = 1 << 18, 1 << 21
+#: Bytes of strings suffix-sorted at a time.
+SORT_BLOCK = 1 << 21
 #: Most window starts in one run.
 LONGEST_RUN = 1024
 _KEY = ["text_a", "text_b"]
@@ -80,25 +81,12 @@ class Anchors:
         return text, begin - self.first[text], count, self.anchors[begin].view(np.int64)
 
 
-def _blocks(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
-    """Encoded texts in lists of about ``HASH_BLOCK`` bytes, with the first one's index."""
-    block, size, first = [], 0, 0
-    for i, text in enumerate(texts):
-        block.append(text.encode())
-        size += len(block[-1])
-        if size >= HASH_BLOCK:
-            yield first, block
-            block, size, first = [], 0, i + 1
-    if block:
-        yield first, block
-
-
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     """For each text, the anchors that another text has too, or that it has in two places."""
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, block in _blocks(batch["text"]):
+            for first, block in text_blocks(batch["text"]):
                 owner, anchor = Anchors(block, length).places()
                 rows = pd.DataFrame({"row": owner + first, "anchor": anchor})
                 rows = rows.groupby(["row", "anchor"], sort=False).size().rename("n").reset_index()
@@ -118,7 +106,7 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, block in _blocks(batch["text"]):
+            for first, block in text_blocks(batch["text"]):
                 owner, start, count, anchor = Anchors(block, length).runs()
                 wanted = batch["anchors"].iloc[first:first + len(block)]
                 keys = np.repeat(np.arange(len(block)), [len(a) for a in wanted])
