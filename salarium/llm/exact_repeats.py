@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.llm.storage import settle
@@ -19,9 +19,10 @@ SORT_BLOCK = 1 << 21
 #: Most window starts in one run.
 LONGEST_RUN = 1024
 _KEY = ["text_a", "text_b"]
+RESULTS = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
 
 
-def _identity(text: str) -> list:
+def _identity(text: Column) -> list[Column]:
     """128 bits that stand for a text."""
     return [F.xxhash64(F.lit(1), text).alias("text_a"), F.xxhash64(F.lit(2), text).alias("text_b")]
 
@@ -171,19 +172,20 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Texts count as UTF-8 bytes; a match lies within one document, its copy in
     the same or another one, and overlapping copies count.  All is judged on
-    the input.  Returns each row of ``docs`` (``doc_id`` and ``text``; other
-    columns are left out) as ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept`` (the
-    remaining bytes).  A NULL text counts as empty.
+    the input.  Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
+    runs), ``kept_sha256`` and ``kept`` (the remaining bytes) to each row of
+    ``docs``; columns of those names are replaced, all others pass through.
+    A NULL text counts as empty.
 
     Equal texts are joined into one first.  Windows of the rest meet by
     anchors, short strings chosen by their hash, and only stretches around
     anchors that occur twice are suffix-sorted, each different stretch once.
     One task holds the different stretches around one anchor.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keyed = docs.select("doc_id", "text", *_identity("text"))
-    anchors = settle(_shared_anchors(keyed.drop("doc_id"), length), "shared-anchors")
+    names = [c for c in docs.columns if c not in (*_KEY, *RESULTS)]
+    whole = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keyed = docs.select(whole.alias("text"), *_identity(whole))
+    anchors = settle(_shared_anchors(keyed, length), "shared-anchors")
     texts = keyed.groupBy(*_KEY).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     passages = (_passages(texts.join(anchors, _KEY).select(*_KEY, "text", "anchors"), length)
                 .withColumns({"body_a": F.xxhash64(F.lit(1), "body"), "body_b": F.xxhash64(F.lit(2), "body")}))
@@ -201,13 +203,19 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 text = text.encode()
                 removed, spans, kept = _remove(text, ranges, copies > 1, length)
                 rows.append((a, b, len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
-            yield pd.DataFrame(rows, columns=[*_KEY, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            yield pd.DataFrame(rows, columns=[*_KEY, *RESULTS])
 
     results = texts.join(ranges, _KEY, "left").mapInPandas(
         remove, "text_a long, text_b long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    return keyed.select("doc_id", *_KEY).join(results, _KEY).drop(*_KEY)
+    return docs.select(*names, *_identity(whole)).join(results, _KEY).select(*names, *RESULTS)
+
+
+def kept_text(kept: Column) -> Column:
+    """The remaining bytes as text, without characters of which a part was removed."""
+    return F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that repeat in the corpus."""
-    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

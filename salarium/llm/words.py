@@ -40,6 +40,14 @@ def text_blocks(texts: Iterable[str | None], limit: int = BLOCK) -> Iterator[tup
         yield first, block
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte strings ``data[start:end]``."""
+    power, inverse = _powers(1 << max(18, len(data).bit_length()))
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 class Words:
     """The words of some texts: runs of bytes other than ASCII blanks.
 
@@ -56,10 +64,7 @@ class Words:
         self.first = np.cumsum(sizes) - sizes + 1
         self.counts = np.diff(np.searchsorted(self.start, self.first + sizes - 1), prepend=0)
         self.text = np.repeat(np.arange(len(texts)), self.counts)
-        power, inverse = _powers(1 << max(18, len(self.data).bit_length()))
-        total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((self.data + np.uint64(1)) * power[:len(self.data)], out=total[1:])
-        self.hashes = mix((total[self.end] - total[self.start]) * inverse[self.start])
+        self.hashes = hash_spans(self.data, self.start, self.end)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each run of ``width`` words in one text; a shorter text gives one of all its words."""
