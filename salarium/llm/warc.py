@@ -96,7 +96,7 @@ def _shard_of(pages: DataFrame, shard_bytes: int) -> tuple[Column, int]:
     ids = sorted(r[0] for r in pages.where("page_id is not null")
                  .where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < share * (1 << 30)).select("page_id").collect())
     bounds = [ids[len(ids) * i // shards] for i in range(1, shards)] if ids else []
-    # How many bounds lie at or below the id, by a search in the sorted array.
+    # A page lies in the shard whose number is the count of bounds at or below its id.
     above = F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b <= F.col("page_id"))
     return F.greatest(F.size(above), F.lit(0)), shards
 
