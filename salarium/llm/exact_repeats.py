@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salarium.llm.storage import settle
 from salarium.llm.suffixes import Texts, shared_with_neighbour, suffix_array
-from salarium.llm.words import text_blocks
+from salarium.llm.words import slide, text_blocks
 
 #: Bytes of strings suffix-sorted at a time.
 SORT_BLOCK = 1 << 21
@@ -27,15 +27,6 @@ def _identity(text: Column) -> list[Column]:
     return [F.xxhash64(F.lit(1), text).alias("text_a"), F.xxhash64(F.lit(2), text).alias("text_b")]
 
 
-def _slide(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) of every ``span`` neighbours."""
-    step, n = 1, len(values) - span + 1
-    while 2 * step <= span:
-        values = pick(values[:-step], values[step:])
-        step *= 2
-    return pick(values[:n], values[span - step:span - step + n])
-
-
 class Anchors:
     """Anchors of all ``length``-byte windows of some texts.
 
@@ -58,7 +49,7 @@ class Anchors:
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         self.hashes = (hashes ^ (hashes >> np.uint64(32))) | np.uint64(1)
-        anchors = _slide(np.minimum, self.hashes, self.span)
+        anchors = slide(np.minimum, self.hashes, self.span)
         inside = np.arange(len(anchors)) + length <= np.append(self.first + sizes, 0)[self.text]
         #: The anchor of the window that starts at each byte; 0 where the text ends before the window.
         self.anchors = np.where(inside, anchors, 0)
@@ -66,7 +57,7 @@ class Anchors:
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """Text and anchor of every place where an anchor stands."""
         edge = np.zeros(self.span - 1, dtype=np.uint64)
-        most = _slide(np.maximum, np.concatenate([edge, self.anchors]), self.span)
+        most = slide(np.maximum, np.concatenate([edge, self.anchors]), self.span)
         at = np.flatnonzero(most == self.hashes[:len(most)])
         return self.text[at], self.hashes[at].view(np.int64)
 

@@ -19,6 +19,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def slide(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``span`` neighbours."""
+    step, n = 1, len(values) - span + 1
+    while 2 * step <= span:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return pick(values[:n], values[span - step:span - step + n])
+
+
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
