@@ -326,7 +326,7 @@ def ingest_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_salary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload feed into table ``ds_salaries`` and return the loaded records."""
-    records, _ = _stream.stream_ingest(spark, data_dir, FEED_FILES)
+    records, _ = _stream.stream_ingest(spark, data_dir, FEED_FILES, replace=True)
     return records
 
 
@@ -339,3 +339,8 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every dashboard table from one snapshot; one row per analysis written."""
     return refresh.refresh_dashboards(spark, raw_records(spark, data_dir), country_codes(spark, data_dir),
                                       read_table(spark, data_dir, "role_transitions"))
+
+
+def standardize_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job for :func:`salarium.plans.quality.standardize_job_titles`."""
+    return quality.standardize_job_titles(raw_records(spark, data_dir))

@@ -96,12 +96,6 @@ def _init_centers(data: DataFrame, cols: list[str], wcol: str, k: int, seeds: li
     return centers
 
 
-def _log_iteration(it, active, costs):
-    import os
-    if os.environ.get("SALARIUM_KMEANS_TRACE"):
-        print("kmeans iteration", it, "active", active, "costs", [round(c, 3) for c in costs])
-
-
 def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int] = tuple(range(42, 52)),
            max_iter: int = 300, weight: str | None = None, order_by: str | None = None,
            name: str = "Cluster", tol: float = 1e-4) -> tuple[DataFrame, list[list[float]]]:
@@ -122,16 +116,10 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
     order_by = order_by or cols[0]
     data = df if weight else df.withColumn("_w", F.lit(1.0))
     wcol = weight or "_w"
-    # Spread the rows over the available task slots, about 5,000 rows
-    # per task at least, so every pass runs in parallel even on small inputs.
-    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
-    moments = cached.agg(F.count(F.lit(1)).alias("_n"),
-                         *[(F.sum(F.col(wcol) * F.col(c) * F.col(c)) / F.sum(wcol)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    moments = data.agg(*[(F.sum(F.col(wcol) * F.col(c) * F.col(c)) / F.sum(wcol)
                             - F.pow(F.sum(F.col(wcol) * F.col(c)) / F.sum(wcol), 2)).alias(c) for c in cols]).first()
-    n = moments["_n"]
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / 5000)))
-    data = cached.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.unpersist()
     try:
         limit = tol * sum(max(0.0, float(moments[c] or 0.0)) for c in cols) / len(cols)
         centers = _init_centers(data, cols, wcol, k, seeds)
@@ -160,11 +148,9 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
                 if shift > limit:
                     still.append(s)
             active = still
-            _log_iteration(it, active, costs)
             if not active:
                 break
         best = min(range(len(seeds)), key=lambda s: (costs[s], s))
-        final = centers[best]
         # Converge the winner exactly: iterate until the assignment repeats,
         # detected by a per-cluster checksum of member rows computed in the
         # same pass as the means.  The centres are then the means of the
@@ -179,7 +165,6 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
                          .alias("_sig"), F.count(F.lit(1)).alias("_n"))
                     .collect())
             sig = sorted((r["_c"], r["_sig"], r["_n"]) for r in rows)
-            _log_iteration("refine", [best], costs)
             if sig == signature:
                 break
             signature = sig

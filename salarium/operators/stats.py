@@ -127,7 +127,8 @@ def histogram(df: DataFrame, value: str, bin_size: float = 10000, keys: Sequence
     freq = value_frequencies(df, keys, value)
     stats = freq.groupBy(*keys).agg(F.min("_v").alias("_m"), F.sum("_f").alias("_nn"))
     joined = _null_safe_join(freq, stats, keys)
-    k = F.floor((F.col("_v") - F.col("_m")) / F.lit(bin_size))
+    widened = F.lit(0).cast("long") + F.col("_v")  # the difference of two INT values may not be one
+    k = F.floor((widened - F.col("_m")) / F.lit(bin_size))
     binned = (joined.groupBy(*keys, k.alias("_k"))
               .agg(F.sum("_f").alias("Count"), F.max("_m").alias("_m"), F.max("_nn").alias("_nn")))
     start = (F.col("_m") + F.col("_k") * F.lit(bin_size))
@@ -188,9 +189,10 @@ def grouped_kde(df: DataFrame, keys: Sequence[str], value: str, points: int = 10
     out_name = out_name or value
     freq = value_frequencies(df, keys, value)
     quart = hazen_quantiles(freq, keys, {"_q1": 0.25, "_q3": 0.75}, bucket_width)
-    spread = (df.where(F.col(value).isNotNull()).groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(F.col(value)).alias("_s"),
-                   F.min(value).cast("double").alias("_a"), F.max(value).cast("double").alias("_b")))
+    v, n = F.col("_v").cast("double"), F.sum("_f")
+    variance = (F.sum(F.col("_f") * v * v) - F.pow(F.sum(F.col("_f") * v), 2) / n) / F.nullif(n - 1, F.lit(0))
+    spread = freq.groupBy(*keys).agg(n.alias("_n"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("_s"),
+                                     F.min(v).alias("_a"), F.max(v).alias("_b"))
     stats = _null_safe_join(spread, quart, keys).where(F.col("_a") < F.col("_b"))
     h = (F.lit(1.059) * F.least(F.col("_s"), (F.col("_q3") - F.col("_q1")) / F.lit(1.349))
          * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.functions.cleaning import decode, region_of, trim_spaces
-from salarium.sources.tables import create_view, save_table, values_frame
+from salarium.sources.tables import create_view, list_columns, save_table
 from salarium.vocab import CLEAN_COLUMNS, EMPLOYMENT_NAMES, LEVEL_NAMES, UNKNOWN
 
 RAW_TABLE = "ds_salaries"
@@ -95,8 +95,9 @@ def materialize_clean(records: DataFrame, name: str = CLEAN_TABLE) -> DataFrame:
 
 
 def view_columns(clean: DataFrame) -> DataFrame:
-    """One ``col_name`` row per column of the cleaning view (schema only, no scan)."""
-    return values_frame(clean.sparkSession, ["col_name"], [(c,) for c in clean.columns])
+    """One ``col_name`` row per column of the cleaning view, as the catalog lists them (no scan)."""
+    clean.createOrReplaceTempView("ds_salaries_view_columns")
+    return list_columns(clean.sparkSession, "ds_salaries_view_columns")
 
 
 def with_clean_view(sql: str, source: str = "salary_records") -> str:

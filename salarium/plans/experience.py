@@ -48,9 +48,9 @@ def employment_by_experience_dense(clean: DataFrame) -> DataFrame:
 def employment_experience_matrix(clean: DataFrame) -> DataFrame:
     """Contract-by-level count matrix, one column per observed level, zero-filled."""
     counts = count_by(clean, ["EmploymentTypeName", "ExperienceLevelName"], "JobCount")
-    levels = KNOWN_LEVELS + [UNKNOWN]
-    wide = pivot_table(counts, ["EmploymentTypeName"], "ExperienceLevelName", "JobCount", levels)
-    observed = [lv for lv in levels if lv in wide.columns]
+    found = {r["ExperienceLevelName"] for r in clean.select("ExperienceLevelName").distinct().collect()}
+    observed = [level for level in [*KNOWN_LEVELS, UNKNOWN] if level in found]
+    wide = pivot_table(counts, ["EmploymentTypeName"], "ExperienceLevelName", "JobCount", observed)
     return wide.select("EmploymentTypeName", *[F.col(c).cast("long").alias(c) for c in observed])
 
 

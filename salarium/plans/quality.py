@@ -74,6 +74,22 @@ def unmapped_code_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
 # raw table ``salary_records`` and the lookup ``country_codes``.
 
 
+def standardize_job_titles(raw: DataFrame) -> DataFrame:
+    """The standard spelling of every stored job title, and how many records have the title.
+
+    Titles that differ only in case or white space belong together; their
+    standard is the spelling, with single inner blanks and none outside, that
+    most records have (ties: the first by code point).
+    """
+    tidy = F.btrim(F.regexp_replace("RawTitle", r"(?U)\s+", " "))
+    titles = (raw.where("job_title IS NOT NULL").groupBy(F.col("job_title").alias("RawTitle"))
+              .agg(F.count(F.lit(1)).alias("RecordCount"))
+              .withColumn("_tidy", tidy).withColumn("_group", F.lower("_tidy")))
+    standard = (titles.groupBy("_group", "_tidy").agg(F.sum("RecordCount").alias("_n"))
+                .groupBy("_group").agg(F.min(F.struct(-F.col("_n"), "_tidy"))["_tidy"].alias("StandardTitle")))
+    return titles.join(standard, "_group").select("RawTitle", "StandardTitle", "RecordCount")
+
+
 def _profile_sql() -> str:
     parts = []
     for c in RAW_COLUMNS:

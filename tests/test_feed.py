@@ -5,9 +5,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from salarium.plans import ingest
-from salarium.sources.feed import load_report
+from salarium.sources.feed import load_report, parse_lines
 from salarium.streaming import feed_schema, stream_headcount, stream_ingest
 from tests.support import same_rows
 
@@ -126,5 +127,17 @@ def test_stream_starts_over_when_its_table_was_replaced(spark, feed):
     n = first.count()
     # Another job replaces the table; the stream's progress no longer describes it.
     spark.createDataFrame([], "x int").write.mode("overwrite").saveAsTable("r_records")
-    again, _ = stream_ingest(spark, src, "*.parquet", table="r_records", quarantine_table="r_quarantine")
+    with pytest.raises(RuntimeError, match="another job"):
+        stream_ingest(spark, src, "*.parquet", table="r_records", quarantine_table="r_quarantine")
+    again, _ = stream_ingest(spark, src, "*.parquet", table="r_records", quarantine_table="r_quarantine", replace=True)
     assert again.count() == n == 6
+
+
+def test_lines_of_any_length(spark):
+    # Made-up lines: long quoted titles, an open quote and too many fields.
+    record = '2023,SE,FT,{},1,USD,1,US,0,US,M'
+    size = 1_000_000
+    texts = [record.format('"' + "x" * size + '"'), record.format('"' + '""' * size + '"'), record.format('"' + "x" * size), "," * 200_000]
+    lines = spark.createDataFrame(list(enumerate(texts, 2)), "line_no int, line string").withColumn("file_name", F.lit("f"))
+    parsed = parse_lines(lines).select("line_no", "reason", F.length(F.try_element_at("fields", F.lit(4))).alias("n")).orderBy("line_no")
+    assert [tuple(r) for r in parsed.collect()] == [(2, None, size), (3, None, size), (4, "field_count", None), (5, "field_count", None)]

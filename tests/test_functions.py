@@ -20,7 +20,7 @@ from salarium.operators import (
     standardize,
     with_iso3,
 )
-from salarium.plans import experience, geography, remote, workforce
+from salarium.plans import experience, geography, quality, remote, workforce
 from salarium.plans.clean import clean_salaries
 from tests.helpers import raw_rows
 
@@ -239,3 +239,24 @@ def test_save_table_beside_a_leftover_folder(spark):
     assert spark.read.parquet(leftover).count() == 3
     again = save_table(spark.range(7), "orphan_table")
     assert again.count() == 7
+
+
+def test_histogram_of_values_further_apart_than_an_int(spark):
+    rows = spark.createDataFrame([(-2_000_000_000,), (2_000_000_000,)], "v int")
+    found = histogram(rows, "v", 1_000_000_000).orderBy("BinStart").collect()
+    assert [(r["BinStart"], r["Count"]) for r in found] == [(-2_000_000_000, 1), (2_000_000_000, 1)]
+
+
+def test_matrix_has_a_column_for_each_observed_level_only(spark):
+    rows = raw_rows(spark, {}, {"employment_type": "PT"})
+    assert experience.employment_experience_matrix(clean_salaries(rows)).columns == ["EmploymentTypeName", "Senior-level/Expert"]
+
+
+def test_standard_job_titles(spark):
+    titles = ["Data Engineer", "data  engineer\u00a0", "data engineer", "Data Engineer", " \t", None, "B", "b", "Data Enginéer"]
+    found = {r["RawTitle"]: (r["StandardTitle"], r["RecordCount"])
+             for r in quality.standardize_job_titles(raw_rows(spark, *[{"job_title": t} for t in titles])).collect()}
+    # Both spellings of the engineer have two records, so the first by code point stands.
+    assert found == {"Data Engineer": ("Data Engineer", 2), "data  engineer\u00a0": ("Data Engineer", 1),
+                     "data engineer": ("Data Engineer", 1), " \t": ("", 1), "B": ("B", 1), "b": ("B", 1),
+                     "Data Enginéer": ("Data Enginéer", 1)}
