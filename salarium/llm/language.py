@@ -133,7 +133,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": names[best], "score": prob})
 
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return (docs.withColumn("_language", predict(F.col("text").cast("string")))
+    once = predict.asNondeterministic()  # else a filter on the result would predict again
+    return (docs.withColumn("_language", once(F.col("text").cast("string")))
             .select(*names, "_language.lang_pred", "_language.score"))
 
 
