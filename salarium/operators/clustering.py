@@ -158,8 +158,10 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int = 3, seeds: Sequence[int]
         final = centers[best]
         signature = None
         for _ in range(max_iter):
-            assigned = data.withColumn("_c", assign_nearest(cols, final))
-            rows = (assigned.groupBy("_c")
+            one = F.explode(F.array(F.lit(0))).alias("_s")
+            near = _argmin([F.col(f"_d{j}") for j in range(k)])[0]
+            rows = (_with_start_distances(data.select(*cols, wcol, one), cols, {0: final}, k)
+                    .groupBy(near.alias("_c"))
                     .agg(*[(F.sum(F.col(c) * F.col(wcol)) / F.sum(wcol)).alias(c) for c in cols],
                          F.sum(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(1000003)) + F.lit(1))
                          .alias("_sig"), F.count(F.lit(1)).alias("_n"))

@@ -28,9 +28,9 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     Planned as ``TakeOrderedAndProject``: every task keeps its own best k,
     so only k rows per task move, never a full sort.
     """
-    return df.orderBy(*order).limit(k)
+    return sort_by(df, order).limit(k)
 
 
 def preview(df: DataFrame, n: int = 10, order: Sequence[Column] | None = None) -> DataFrame:
     """``n`` rows; give an order for a repeatable choice."""
-    return (df.orderBy(*order) if order else df).limit(n)
+    return (sort_by(df, order) if order else df).limit(n)

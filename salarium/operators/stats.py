@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salarium.operators.sets import append_periods
+
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -96,25 +98,19 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str, bucket_width: fl
     keys = list(keys)
     freq = value_frequencies(df, keys, value)
     quart = hazen_quantiles(freq, keys, {"Q1": 0.25, "Median": 0.5, "Q3": 0.75}, bucket_width)
-    basic = freq.groupBy(*keys).agg(
-        F.sum("_f").alias("N"),
-        F.min("_v").cast("double").alias("Min"),
-        F.max("_v").cast("double").alias("Max"),
-        (F.sum(F.col("_f") * F.col("_v")) / F.sum("_f")).cast("double").alias("Mean"))
-    stats = _null_safe_join(basic, quart, keys)
-    fences = stats.select(
-        *keys,
-        (F.col("Q1") - F.lit(1.5) * (F.col("Q3") - F.col("Q1"))).alias("_lf"),
-        (F.col("Q3") + F.lit(1.5) * (F.col("Q3") - F.col("Q1"))).alias("_uf"))
-    fenced = _null_safe_join(freq, fences, keys)
-    whisk = fenced.groupBy(*keys).agg(
-        F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).cast("double").alias("LowerWhisker"),
-        F.max(F.when(F.col("_v") <= F.col("_uf"), F.col("_v"))).cast("double").alias("UpperWhisker"),
-        F.sum(F.when((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf")), F.col("_f"))
-              .otherwise(F.lit(0))).cast("long").alias("Outliers"))
-    out = _null_safe_join(stats, whisk, keys)
-    return out.select(*keys, "N", "Min", "Q1", "Median", "Q3", "Max",
-                      "LowerWhisker", "UpperWhisker", "Outliers", "Mean")
+    reach = F.lit(1.5) * (F.col("Q3") - F.col("Q1"))
+    fenced = (_null_safe_join(freq, quart, keys)
+              .withColumns({"_lf": F.col("Q1") - reach, "_uf": F.col("Q3") + reach}))
+    v, f = F.col("_v"), F.col("_f")
+    return fenced.groupBy(*keys).agg(
+        F.sum(f).alias("N"),
+        F.min(v).cast("double").alias("Min"),
+        *[F.max(q).alias(q) for q in ("Q1", "Median", "Q3")],
+        F.max(v).cast("double").alias("Max"),
+        F.min(F.when(v >= F.col("_lf"), v)).cast("double").alias("LowerWhisker"),
+        F.max(F.when(v <= F.col("_uf"), v)).cast("double").alias("UpperWhisker"),
+        F.sum(F.when((v < F.col("_lf")) | (v > F.col("_uf")), f).otherwise(F.lit(0))).cast("long").alias("Outliers"),
+        (F.sum(f * v) / F.sum(f)).cast("double").alias("Mean"))
 
 
 def histogram(df: DataFrame, value: str, bin_size: float = 10000, keys: Sequence[str] = ()) -> DataFrame:
@@ -151,6 +147,14 @@ def _kde_sum(freq_with_grid: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("_n").alias("_n"))
 
 
+def _spread(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows, sample deviation and extremes per group: ``_n``, ``_s``, ``_a``, ``_b``."""
+    v, n = F.col("_v").cast("double"), F.sum("_f")
+    variance = (F.sum(F.col("_f") * v * v) - F.pow(F.sum(F.col("_f") * v), 2) / n) / F.nullif(n - 1, F.lit(0))
+    return freq.groupBy(*keys).agg(n.alias("_n"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("_s"),
+                                   F.min(v).alias("_a"), F.max(v).alias("_b"))
+
+
 def kde(df: DataFrame, value: str, points: int = 500, out_name: str | None = None) -> DataFrame:
     """Gaussian kernel density of ``value`` on a grid of ``points`` points.
 
@@ -160,12 +164,9 @@ def kde(df: DataFrame, value: str, points: int = 500, out_name: str | None = Non
     aggregate folds them per task.  Fewer than two distinct values: no rows.
     """
     out_name = out_name or value
-    base = df.where(F.col(value).isNotNull())
-    stats = base.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(F.col(value)).alias("_s"),
-                     F.min(value).cast("double").alias("_a"), F.max(value).cast("double").alias("_b"))
-    stats = stats.where(F.col("_a") < F.col("_b")).withColumn(
-        "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     freq = value_frequencies(df, [], value)
+    stats = _spread(freq, []).where(F.col("_a") < F.col("_b")).withColumn(
+        "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     grid = (freq.crossJoin(F.broadcast(stats))
             .withColumn("Point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("_g", F.col("_a") + F.col("Point") * (F.col("_b") - F.col("_a")) / F.lit(float(points))))
@@ -183,23 +184,20 @@ def grouped_kde(df: DataFrame, keys: Sequence[str], value: str, points: int = 10
     h = 1.059 * min(s, IQR/1.349) * n^(-1/5), raised to (max-min)/100 when
     smaller; the inclusive grid runs from min-2h to max+2h.  IQR uses the
     Hazen quartiles of :func:`box_summary`.  Groups with fewer than two
-    distinct values give no rows.
+    distinct values give no rows.  The statistics, one row per group, are
+    broadcast, so ``keys`` must take few values, as those of a chart do.
     """
     keys = list(keys)
     out_name = out_name or value
     freq = value_frequencies(df, keys, value)
     quart = hazen_quantiles(freq, keys, {"_q1": 0.25, "_q3": 0.75}, bucket_width)
-    v, n = F.col("_v").cast("double"), F.sum("_f")
-    variance = (F.sum(F.col("_f") * v * v) - F.pow(F.sum(F.col("_f") * v), 2) / n) / F.nullif(n - 1, F.lit(0))
-    spread = freq.groupBy(*keys).agg(n.alias("_n"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("_s"),
-                                     F.min(v).alias("_a"), F.max(v).alias("_b"))
-    stats = _null_safe_join(spread, quart, keys).where(F.col("_a") < F.col("_b"))
+    stats = _null_safe_join(_spread(freq, keys), quart, keys).where(F.col("_a") < F.col("_b"))
     h = (F.lit(1.059) * F.least(F.col("_s"), (F.col("_q3") - F.col("_q1")) / F.lit(1.349))
          * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     stats = stats.withColumn("_h", F.greatest(h, (F.col("_b") - F.col("_a")) / F.lit(100.0)))
     stats = (stats.withColumn("_lo", F.col("_a") - F.lit(2.0) * F.col("_h"))
              .withColumn("_hi", F.col("_b") + F.lit(2.0) * F.col("_h")))
-    grid = (_null_safe_join(freq, stats.select(*keys, "_n", "_h", "_lo", "_hi"), keys)
+    grid = (_null_safe_join(freq, F.broadcast(stats.select(*keys, "_n", "_h", "_lo", "_hi")), keys)
             .withColumn("Point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("_g", F.col("_lo") + F.col("Point") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))))
     summed = _kde_sum(grid, keys)
@@ -322,13 +320,13 @@ def pair_profile(df: DataFrame, cols: Sequence[str], weight: str | None = None)
     means = joint.groupBy("Var1", "Var2").agg(
         (F.sum(F.col("Count") * F.col("X")) / F.sum("Count")).alias("_mx"),
         (F.sum(F.col("Count") * F.col("Y")) / F.sum("Count")).alias("_my"))
-    centred = joint.join(means, ["Var1", "Var2"])
+    centred = joint.join(F.broadcast(means), ["Var1", "Var2"])
     dx, dy = F.col("X") - F.col("_mx"), F.col("Y") - F.col("_my")
     corr = centred.groupBy("Var1", "Var2").agg(
         F.try_divide(F.sum(F.col("Count") * dx * dy),
                      F.sqrt(F.sum(F.col("Count") * dx * dx) * F.sum(F.col("Count") * dy * dy)))
         .alias("Correlation"))
-    return joint.join(corr, ["Var1", "Var2"]).select("Var1", "Var2", "X", "Y", "Count", "Correlation")
+    return joint.join(F.broadcast(corr), ["Var1", "Var2"]).select("Var1", "Var2", "X", "Y", "Count", "Correlation")
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],
@@ -354,7 +352,7 @@ def linear_forecast(series: DataFrame, time: str, value: str, periods: int = 2,
                      F.coalesce("_a", "_mean").alias("_a"), "_last")
     future = fit.select(*keys, F.explode(F.sequence(F.col("_last") + F.lit(1),
                                                     F.col("_last") + F.lit(periods))).alias(time))
-    rows = series.select(*keys, time, value).unionByName(future, allowMissingColumns=True)
+    rows = append_periods(series.select(*keys, time, value), time, future)
     out = _null_safe_join(rows, fit.select(*keys, "_a", "_b"), keys)
     return out.select(*keys, time, value,
                       (F.col("_a") + F.col("_b") * F.col(time)).alias(fitted))

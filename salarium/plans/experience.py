@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salarium.functions.cleaning import normalize_code
 from salarium.functions.formatting import concat_label, format_value, rescale
-from salarium.operators.aggregates import count_by, pivot_table
+from salarium.operators.aggregates import count_by, distinct_values, pivot_table
 from salarium.operators.joins import complete_grid
 from salarium.operators.windows import minmax_scale, share_within
 from salarium.vocab import KNOWN_LEVELS, SIZE_CODES, UNKNOWN
@@ -40,7 +40,7 @@ def employment_by_experience_dense(clean: DataFrame) -> DataFrame:
     """
     counts = count_by(clean.where(F.col("ExperienceLevelName").isin(KNOWN_LEVELS)),
                       ["ExperienceLevelName", "EmploymentTypeName"], "JobCount")
-    observed = clean.select("EmploymentTypeName").distinct()
+    observed = distinct_values(clean, "EmploymentTypeName")
     return complete_grid(counts, {"ExperienceLevelName": KNOWN_LEVELS, "EmploymentTypeName": observed},
                          "JobCount", 0)
 
@@ -48,7 +48,7 @@ def employment_by_experience_dense(clean: DataFrame) -> DataFrame:
 def employment_experience_matrix(clean: DataFrame) -> DataFrame:
     """Contract-by-level count matrix, one column per observed level, zero-filled."""
     counts = count_by(clean, ["EmploymentTypeName", "ExperienceLevelName"], "JobCount")
-    found = {r["ExperienceLevelName"] for r in clean.select("ExperienceLevelName").distinct().collect()}
+    found = {r["ExperienceLevelName"] for r in distinct_values(clean, "ExperienceLevelName").collect()}
     observed = [level for level in [*KNOWN_LEVELS, UNKNOWN] if level in found]
     wide = pivot_table(counts, ["EmploymentTypeName"], "ExperienceLevelName", "JobCount", observed)
     return wide.select("EmploymentTypeName", *[F.col(c).cast("long").alias(c) for c in observed])

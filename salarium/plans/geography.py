@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salarium.operators.aggregates import count_by, mean_by
-from salarium.operators.basic import drop_self_flows, tag
+from salarium.operators.basic import drop_nulls, drop_self_flows, project, tag
 from salarium.operators.joins import index_edges, with_iso3
 from salarium.operators.ordering import top_k
 from salarium.operators.sets import union_all
+from salarium.operators.windows import top_per_group
 from salarium.vocab import KNOWN_LEVELS
 
 
@@ -27,7 +28,7 @@ def region_flows(clean: DataFrame) -> DataFrame:
 
 def country_flows(clean: DataFrame) -> DataFrame:
     """Rows per (residence, company country) without self-flows, with node ids."""
-    rows = clean.where(F.col("EmployeeResidence").isNotNull() & F.col("CompanyLocation").isNotNull())
+    rows = drop_nulls(clean, ["EmployeeResidence", "CompanyLocation"])
     counts = count_by(rows, ["EmployeeResidence", "CompanyLocation"], "Count")
     flows = drop_self_flows(counts, "EmployeeResidence", "CompanyLocation")
     return index_edges(flows, "EmployeeResidence", "CompanyLocation").select(
@@ -36,10 +37,10 @@ def country_flows(clean: DataFrame) -> DataFrame:
 
 def residence_vs_location(clean: DataFrame, top_residences: int = 15, top_locations: int | None = 10) -> DataFrame:
     """Residence counts and the largest company-country counts, stacked, for the top residences."""
-    res = count_by(clean.where(F.col("EmployeeResidence").isNotNull()), ["EmployeeResidence"], "Count")
-    res = res.select(F.col("EmployeeResidence").alias("Location"), "Count")
-    loc = count_by(clean.where(F.col("CompanyLocation").isNotNull()), ["CompanyLocation"], "Count")
-    loc = loc.select(F.col("CompanyLocation").alias("Location"), "Count")
+    res = count_by(drop_nulls(clean, ["EmployeeResidence"]), ["EmployeeResidence"], "Count")
+    res = project(res, {"EmployeeResidence": "Location", "Count": "Count"})
+    loc = count_by(drop_nulls(clean, ["CompanyLocation"]), ["CompanyLocation"], "Count")
+    loc = project(loc, {"CompanyLocation": "Location", "Count": "Count"})
     if top_locations is not None:
         loc = top_k(loc, [F.col("Count").desc(), F.col("Location").asc()], top_locations)
     top = top_k(res, [F.col("Count").desc(), F.col("Location").asc()], top_residences).select("Location")
@@ -49,14 +50,14 @@ def residence_vs_location(clean: DataFrame, top_residences: int = 15, top_locati
 
 def avg_salary_by_company_country(clean: DataFrame, codes: DataFrame) -> DataFrame:
     """Mean salary per company location that has an alpha-3 code, with the code."""
-    rows = clean.where(F.col("SalaryInUSD").isNotNull() & F.col("CompanyLocation").isNotNull())
+    rows = drop_nulls(clean, ["SalaryInUSD", "CompanyLocation"])
     means = mean_by(rows, ["CompanyLocation"], "SalaryInUSD", "AvgSalary")
     return with_iso3(means, "CompanyLocation", codes).select("CompanyLocation", "AvgSalary", "CountryCode")
 
 
 def avg_salary_by_residence(clean: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` residences with the highest mean salary; ties by code."""
-    rows = clean.where(F.col("SalaryInUSD").isNotNull() & F.col("EmployeeResidence").isNotNull())
+    rows = drop_nulls(clean, ["SalaryInUSD", "EmployeeResidence"])
     means = mean_by(rows, ["EmployeeResidence"], "SalaryInUSD", "AvgSalary")
     return top_k(means, [F.col("AvgSalary").desc(), F.col("EmployeeResidence").asc()], k)
 
@@ -64,23 +65,17 @@ def avg_salary_by_residence(clean: DataFrame, k: int = 15) -> DataFrame:
 def _level_counts_by_country(clean: DataFrame, codes: DataFrame) -> DataFrame:
     # Count per raw location first (partial aggregation on the fact side),
     # then map the few distinct locations to alpha-3 and re-aggregate.
-    per_loc = count_by(clean.where(F.col("CompanyLocation").isNotNull()),
+    per_loc = count_by(drop_nulls(clean, ["CompanyLocation"]),
                        ["CompanyLocation", "ExperienceLevelName"], "_n")
     coded = with_iso3(per_loc, "CompanyLocation", codes)
     return coded.groupBy("CountryCode", "ExperienceLevelName").agg(F.sum("_n").cast("long").alias("JobCount"))
 
 
 def top_experience_by_country(clean: DataFrame, codes: DataFrame) -> DataFrame:
-    """The most frequent level per valid company country; ties by level name.
-
-    ``min`` over ``(-count, level)`` structs picks the winner in one partial
-    aggregate instead of a window.
-    """
+    """The most frequent level per valid company country; ties by level name."""
     counts = _level_counts_by_country(clean, codes)
-    best = counts.groupBy("CountryCode").agg(
-        F.min(F.struct((-F.col("JobCount")).alias("neg"), F.col("ExperienceLevelName").alias("lvl"))).alias("_b"))
-    return best.select("CountryCode", F.col("_b.lvl").alias("ExperienceLevelName"),
-                       (-F.col("_b.neg")).cast("long").alias("JobCount"))
+    best = top_per_group(counts, ["CountryCode"], [F.col("JobCount").desc(), F.col("ExperienceLevelName").asc()])
+    return best.select("CountryCode", "ExperienceLevelName", "JobCount")
 
 
 def experience_counts_by_country(clean: DataFrame, codes: DataFrame) -> DataFrame:
@@ -91,7 +86,7 @@ def experience_counts_by_country(clean: DataFrame, codes: DataFrame) -> DataFram
 
 def cross_border_share_by_region(clean: DataFrame) -> DataFrame:
     """Per employee region: rows, rows employed from another country, and their share."""
-    rows = clean.where(F.col("EmployeeResidence").isNotNull() & F.col("CompanyLocation").isNotNull())
+    rows = drop_nulls(clean, ["EmployeeResidence", "CompanyLocation"])
     agg = rows.groupBy("EmployeeRegion").agg(
         F.count(F.lit(1)).alias("Records"),
         F.sum((F.col("EmployeeResidence") != F.col("CompanyLocation")).cast("long")).alias("CrossBorder"))
@@ -100,7 +95,7 @@ def cross_border_share_by_region(clean: DataFrame) -> DataFrame:
 
 def approx_distinct_titles_by_company_country(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct titles per company location."""
-    rows = clean.where(F.col("CompanyLocation").isNotNull())
+    rows = drop_nulls(clean, ["CompanyLocation"])
     return rows.groupBy("CompanyLocation").agg(
         F.count(F.lit(1)).alias("Records"),
         F.approx_count_distinct("JobTitle", rsd).cast("long").alias("DistinctTitles"))

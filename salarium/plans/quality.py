@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from salarium.functions.cleaning import trim_spaces
+from salarium.operators.stats import melt
 from salarium.sources.tables import values_frame
 from salarium.vocab import EMPLOYMENT_NAMES, LEVEL_NAMES, RAW_COLUMNS, REMOTE_RATIOS, SIZE_CODES
 
@@ -53,9 +54,8 @@ def unmapped_code_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """
     coded = ["experience_level", "employment_type", "company_size", "employee_residence",
              "company_location", "remote_ratio"]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw_value"))
-                      for c in coded])
-    per_value = (raw.select(F.explode(cells).alias("_c")).select("_c.*")
+    text = raw.select(*[F.col(c).cast("string").alias(c) for c in coded])
+    per_value = (melt(text, [], coded, "column_name", "raw_value")
                  .groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("row_count")))
     known = F.broadcast(codes.select(F.col("alpha_2").alias("_a2")).distinct())
     t = trim_spaces(F.col("raw_value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salarium.functions.cleaning import normalize_code, relabel
 from salarium.functions.formatting import rescale, round_half_even
 from salarium.operators.aggregates import count_by, mean_by
+from salarium.operators.basic import drop_nulls
 from salarium.operators.joins import complete_grid
 from salarium.operators.stats import ols_trend
 from salarium.operators.windows import minmax_scale, share_of_total, share_within
@@ -24,13 +25,13 @@ def remote_type_by_size(clean: DataFrame) -> DataFrame:
     """Rows per (size, remote type), tolerant of padded and lower-case sizes."""
     rows = clean.select(relabel(normalize_code("CompanySize"), SIZE_NAMES).alias("CompanySize"),
                         relabel(F.col("RemoteRatio"), REMOTE_TYPES_SHORT).alias("RemoteType"))
-    rows = rows.where(F.col("CompanySize").isNotNull() & F.col("RemoteType").isNotNull())
+    rows = drop_nulls(rows, ["CompanySize", "RemoteType"])
     return count_by(rows, ["CompanySize", "RemoteType"], "JobCount")
 
 
 def remote_share_by_year(raw: DataFrame) -> DataFrame:
     """Each ratio's share of its year's rows, rounded half to even to 2 places."""
-    rows = raw.where(F.col("work_year").isNotNull() & F.col("remote_ratio").isNotNull())
+    rows = drop_nulls(raw, ["work_year", "remote_ratio"])
     counts = count_by(rows.select(F.col("work_year").alias("WorkYear"), F.col("remote_ratio").alias("RemoteRatio")),
                       ["WorkYear", "RemoteRatio"], "_n")
     shared = share_within(counts, ["WorkYear"], "_n", "_ratio")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions.formatting import cast_label, concat_label, round_half_even
-from salarium.operators.aggregates import mean_by
+from salarium.operators.aggregates import extrema_by, mean_by, weighted_grid
+from salarium.operators.basic import drop_nulls
 from salarium.operators.joins import keep_top_values
 from salarium.operators.ordering import top_k
 from salarium.operators.stats import box_summary, grouped_kde, histogram, kde
@@ -33,7 +34,7 @@ def avg_salary_by_title(clean: DataFrame) -> DataFrame:
 
 def avg_salary_by_experience_and_year(clean: DataFrame) -> DataFrame:
     """Rows and mean salary per (non-NULL year, level)."""
-    return mean_by(clean.where(F.col("WorkYear").isNotNull()), ["WorkYear", "ExperienceLevelName"],
+    return mean_by(drop_nulls(clean, ["WorkYear"]), ["WorkYear", "ExperienceLevelName"],
                    "SalaryInUSD", "AvgSalaryInUSD", "JobCount")
 
 
@@ -49,7 +50,7 @@ def salary_box_by_experience(clean: DataFrame) -> DataFrame:
 
 def salary_box_by_year(raw: DataFrame) -> DataFrame:
     """Box statistics per non-NULL work year (as text), with a mean label."""
-    rows = raw.where(F.col("work_year").isNotNull()).select("work_year", "salary_in_usd")
+    rows = drop_nulls(raw, ["work_year"]).select("work_year", "salary_in_usd")
     box = box_summary(rows, ["work_year"], "salary_in_usd")
     return _with_mean_label(box.select(cast_label("work_year").alias("WorkYear"), *BOX_COLUMNS))
 
@@ -78,7 +79,7 @@ def salary_histogram(raw: DataFrame, bin_size: int = 10000) -> DataFrame:
 
 def salary_histogram_by_year(raw: DataFrame, bin_size: int = 10000) -> DataFrame:
     """Histogram per work year, each year binned from its own minimum."""
-    rows = raw.where(F.col("work_year").isNotNull()).select(F.col("work_year").alias("WorkYear"),
+    rows = drop_nulls(raw, ["work_year"]).select(F.col("work_year").alias("WorkYear"),
                                                             "salary_in_usd")
     return histogram(rows, "salary_in_usd", bin_size, keys=["WorkYear"])
 
@@ -90,14 +91,14 @@ def salary_density(raw: DataFrame, points: int = 500) -> DataFrame:
 
 def top_max_salary_by_title(clean: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` titles with the highest maximum salary; ties by title."""
-    rows = clean.where(F.col("JobTitle").isNotNull() & F.col("SalaryInUSD").isNotNull())
-    maxes = rows.groupBy("JobTitle").agg(F.max("SalaryInUSD").alias("MaxSalary"))
+    rows = drop_nulls(clean, ["JobTitle", "SalaryInUSD"])
+    maxes = extrema_by(rows, ["JobTitle"], "SalaryInUSD", "MaxSalary").select("JobTitle", "MaxSalary")
     return top_k(maxes, [F.col("MaxSalary").desc(), F.col("JobTitle").asc()], k)
 
 
 def top_individual_salaries(clean: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` highest salaries, each labelled ``title #n`` within the cut."""
-    rows = clean.where(F.col("JobTitle").isNotNull() & F.col("SalaryInUSD").isNotNull())
+    rows = drop_nulls(clean, ["JobTitle", "SalaryInUSD"])
     top = top_k(rows.select("JobTitle", "SalaryInUSD"),
                 [F.col("SalaryInUSD").desc(), F.col("JobTitle").asc()], k)
     numbered = occurrence_number(top, ["JobTitle"], [F.col("SalaryInUSD").desc()], "_n")
@@ -107,9 +108,9 @@ def top_individual_salaries(clean: DataFrame, k: int = 25) -> DataFrame:
 
 def salary_band_counts_by_experience(clean: DataFrame, width: int = 10000) -> DataFrame:
     """Rows per level and salary band ``floor(salary / width) * width``."""
-    rows = clean.where(F.col("SalaryInUSD").isNotNull())
-    band = (F.floor(F.col("SalaryInUSD") / F.lit(width)) * F.lit(width)).cast("long")
-    return rows.groupBy("ExperienceLevelName", band.alias("Band")).agg(F.count(F.lit(1)).alias("Count"))
+    rows = drop_nulls(clean, ["SalaryInUSD"])
+    bands = weighted_grid(rows, "ExperienceLevelName", "SalaryInUSD", y_bin=width)
+    return bands.select("ExperienceLevelName", F.col("SalaryInUSD").cast("long").alias("Band"), "Count")
 
 
 def approx_salary_quantiles_by_experience(clean: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from salarium.functions.cleaning import relabel
 from salarium.functions.formatting import cast_label
-from salarium.operators.aggregates import count_by, hierarchy_totals
-from salarium.operators.joins import dense_codes, keep_top_values
+from salarium.operators.aggregates import count_by, count_distinct, hierarchy_totals
+from salarium.operators.basic import drop_nulls
+from salarium.operators.joins import dense_codes
 from salarium.operators.ordering import preview, top_k
 from salarium.operators.windows import share_of_total
 from salarium.vocab import CLEAN_COLUMNS, SIZE_NAMES
@@ -33,8 +34,11 @@ def company_size_distribution(clean: DataFrame) -> DataFrame:
 
 def top_titles_by_experience(clean: DataFrame, k: int = 5) -> DataFrame:
     """Counts by level for the ``k`` most frequent non-NULL titles overall."""
-    top = keep_top_values(clean.select("ExperienceLevelName", "JobTitle"), "JobTitle", k)
-    return count_by(top, ["ExperienceLevelName", "JobTitle"], "Count")
+    counts = count_by(drop_nulls(clean, ["JobTitle"]), ["ExperienceLevelName", "JobTitle"], "Count")
+    totals = counts.groupBy("JobTitle").agg(F.sum("Count").alias("_n"))
+    top = top_k(totals, [F.col("_n").desc(), F.col("JobTitle").asc()], k)
+    return (counts.join(F.broadcast(top), "JobTitle", "left_semi")
+            .select("ExperienceLevelName", "JobTitle", "Count"))
 
 
 def top_residences(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -45,13 +49,13 @@ def top_residences(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def records_by_year(raw: DataFrame) -> DataFrame:
     """Rows per non-NULL work year, the year as text for a categorical axis."""
-    counts = count_by(raw.where(F.col("work_year").isNotNull()), ["work_year"], "Count")
+    counts = count_by(drop_nulls(raw, ["work_year"]), ["work_year"], "Count")
     return counts.select(cast_label("work_year").alias("WorkYear"), "Count")
 
 
 def records_by_year_and_company_region(clean: DataFrame) -> DataFrame:
     """Rows per (non-NULL year, company region)."""
-    return count_by(clean.where(F.col("WorkYear").isNotNull()), ["WorkYear", "CompanyRegion"], "Count")
+    return count_by(drop_nulls(clean, ["WorkYear"]), ["WorkYear", "CompanyRegion"], "Count")
 
 
 def employee_region_counts(clean: DataFrame) -> DataFrame:
@@ -67,8 +71,7 @@ def title_codes(clean: DataFrame) -> DataFrame:
 
 def distinct_company_countries(clean: DataFrame) -> DataFrame:
     """Exact number of distinct non-NULL company locations (case-sensitive)."""
-    return (clean.select("CompanyLocation").where(F.col("CompanyLocation").isNotNull()).distinct()
-            .agg(F.count(F.lit(1)).alias("CountryCount")))
+    return count_distinct(clean, "CompanyLocation", "CountryCount")
 
 
 def preview_records(clean: DataFrame, n: int = 10) -> DataFrame:

@@ -73,7 +73,7 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
                 raise
             write(fresh_path())
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return scan_table(spark, name)
 
 
 def create_view(spark: SparkSession, name: str, select_sql: str, persistent: bool = True) -> DataFrame:
@@ -84,7 +84,7 @@ def create_view(spark: SparkSession, name: str, select_sql: str, persistent: boo
     """
     kind = "VIEW" if persistent else "TEMPORARY VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {name} AS {select_sql}")
-    return spark.table(name)
+    return scan_table(spark, name)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -10,6 +10,9 @@ from salarium.functions import region_of, round_half_even, round_half_up
 from salarium.operators import (
     box_summary,
     correlation_matrix,
+    dense_codes,
+    drop_blank,
+    filter_equals,
     histogram,
     index_edges,
     kde,
@@ -17,6 +20,7 @@ from salarium.operators import (
     linear_forecast,
     minmax_scale,
     ols_fit,
+    sort_by_levels,
     standardize,
     with_iso3,
 )
@@ -252,6 +256,21 @@ def test_matrix_has_a_column_for_each_observed_level_only(spark):
     assert experience.employment_experience_matrix(clean_salaries(rows)).columns == ["EmploymentTypeName", "Senior-level/Expert"]
 
 
+def test_filters_and_declared_order(spark):
+    df = spark.createDataFrame([("L", 1), ("S", 2), ("", 3), (None, 4), ("M", 5), ("X", 6)], "size string, n int")
+    filled = drop_blank(df, ["size"])
+    assert [r.n for r in sort_by_levels(filled, {"size": ["S", "M", "L"]}).collect()] == [2, 5, 1, 6]
+    assert [r.n for r in filter_equals(df, "size", "M").collect()] == [5]
+
+
+def test_dense_codes_follow_code_points_across_prefixes(spark):
+    titles = ["Data Engineer", "Data Scientist", "Data", "data", "Da", "D", "", "Data Analyst II", "Data Analyst", "Élève",
+              "\U0001f600", "\uffff", None, "Data", "Data Analyst I"]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = {r.t: r.Code for r in dense_codes(df, "t", start=1).collect()}
+    assert got == {t: i for i, t in enumerate(sorted({t for t in titles if t is not None}), 1)}
+
+
 def test_standard_job_titles(spark):
     titles = ["Data Engineer", "data  engineer\u00a0", "data engineer", "Data Engineer", " \t", None, "B", "b", "Data Enginéer"]
     found = {r["RawTitle"]: (r["StandardTitle"], r["RecordCount"])

@@ -6,7 +6,7 @@ import pytest
 
 from salarium import jobs
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
+PYTHON_NODES = ("ExistingRDD", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 ANALYSES = [
     "top_job_titles", "company_size_distribution", "avg_salary_by_experience", "salary_box_by_experience",
@@ -14,6 +14,7 @@ ANALYSES = [
     "remote_share_by_year", "region_flows", "avg_salary_by_company_country", "top_experience_by_country",
     "salary_correlations", "standardized_job_features", "salary_forecast", "raw_column_profile",
     "unmapped_code_report", "ingest_load_report", "title_hierarchy", "approx_salary_quantiles_by_experience",
+    "title_codes", "transition_graph", "country_flows", "attribute_pairs",
 ]
 
 
