@@ -126,17 +126,26 @@ def _signatures(docs: DataFrame, weights: ShingleWeights, bands: int, rows: int)
             .groupBy("text_a", "text_b").agg(F.min("doc_id").alias("id"), F.first("buckets").alias("buckets")))
 
 
-def _candidates(signatures: DataFrame, small: int) -> DataFrame:
-    """Pairs of different texts that share a bucket.
+def _buckets(signatures: DataFrame) -> DataFrame:
+    """The texts (``id``) of each bucket that holds two or more, with its size."""
+    member = signatures.where("id is not null").select("id", F.explode("buckets").alias("bucket"))
+    size = member.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
+    return settle(member.join(size, "bucket"), "buckets")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``id`` and ``other`` once, as ``a`` below ``b``."""
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _first_pairs(member: DataFrame, small: int) -> DataFrame:
+    """Pairs of texts that share a bucket, enough to link most families.
 
     Buckets of up to ``small`` texts give all their pairs.  In larger ones,
     every text is paired with two leaders: the one that shares most buckets
     with others (the middle of a family of edited copies), and one that a hash
     picks.  So pairs grow with the number of texts, however large a bucket is.
     """
-    member = signatures.where("id is not null").select("id", F.explode("buckets").alias("bucket"))
-    size = member.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
-    member = settle(member.join(size, "bucket"), "buckets")
     fame = member.groupBy("id").agg(F.sum("size").alias("fame"))
     few = member.where(F.col("size") <= small)
     pairs = few.alias("x").join(few.alias("y"), "bucket").where("x.id < y.id").select("x.id", F.col("y.id").alias("other"))
@@ -145,7 +154,66 @@ def _candidates(signatures: DataFrame, small: int) -> DataFrame:
                .agg(F.array(F.max(F.struct("fame", -F.col("id")))["col2"] * -1,
                             F.min(F.struct(F.xxhash64("id"), "id"))["id"]).alias("leaders")))
     led = many.join(leaders, "bucket").select("id", F.explode("leaders").alias("other")).where("id != other")
-    return pairs.union(led).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return _ordered(pairs.union(led))
+
+
+def _unsettled(member: DataFrame, classes: DataFrame, small: int) -> DataFrame:
+    """The texts of larger buckets with several classes; ``minor`` ones lie outside the main class of such a bucket."""
+    named = (member.where(F.col("size") > small).join(classes, "id", "left")
+             .select("bucket", "id", F.coalesce("class", "id").alias("class")))
+    main = (named.groupBy("bucket", "class").agg(F.count("id").alias("n"))
+            .groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("n").alias("classes"))
+            .where("classes > 1"))
+    return named.join(main, "bucket").groupBy("id", "class").agg(F.max(F.col("class") != F.col("main")).alias("minor"))
+
+
+def _remaining_pairs(texts: DataFrame, weights: ShingleWeights, similarity: float, cells: int = 1 << 20) -> DataFrame:
+    """Pairs of unsettled texts in different classes that may be similar; none that is similar is missing.
+
+    With each text's shingles in one order, rare ones first, all that a pair
+    shares lies behind its first common shingle.  In both texts, the weight
+    from there on must reach the overlap that ``similarity`` asks for, so only
+    the rarest shingles of a text can be its first, and passages that many
+    texts have give no pairs.  Rarity comes from counts in a table of ``cells``
+    numbers; any order would be exact.
+    """
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(weights)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(cells, dtype=np.int64)
+        for batch in batches:
+            for _, block in text_blocks(batch["text"]):
+                total += np.bincount((shared.value.weigh(block)[1] % np.uint64(cells)).astype(np.int64), minlength=cells)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": found, "n": total[found]})
+
+    sums = texts.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(cells, dtype=np.int64)
+    table[sums["cell"].to_numpy(dtype=np.int64)] = sums["n"]
+    frequency = spark.sparkContext.broadcast(table)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, block in text_blocks(batch["text"]):
+                text, shingle, weight = shared.value.weigh(block)
+                order = np.lexsort((shingle, frequency.value[(shingle % np.uint64(cells)).astype(np.int64)], text))
+                text, shingle, weight = text[order], shingle[order], weight[order]
+                total = np.bincount(text, weight, minlength=len(block))
+                before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
+                total = total[text]
+                left = total - before + 1e-9 * total  # weight from this shingle on; rounding must not cost a pair
+                keep = left >= similarity * total
+                row = text[keep] + first
+                yield batch[["id", "class", "minor"]].iloc[row].assign(
+                    shingle=shingle[keep].view(np.int64), total=total[keep], left=left[keep])
+
+    rows = settle(texts.mapInPandas(rarest, "id long, class long, minor boolean, shingle long, total double, left double"),
+                  "rare-shingles")
+    x, y = rows.where("minor").alias("x"), rows.alias("y")
+    pairs = (x.join(y, "shingle").where("x.class != y.class")
+             .where(F.least("x.left", "y.left") >= similarity / (1 + similarity) * (F.col("x.total") + F.col("y.total"))))
+    return _ordered(pairs.select("x.id", F.col("y.id").alias("other")))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 9, rows: int = 3,
@@ -158,13 +226,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     ``similarity``; classes are the connected components.  Equal texts are
     always in one class, and so are NULL and empty ones.  Candidates share one
     of ``bands`` buckets of ``rows`` consistent weighted samples each, and are
-    verified on their whole texts.
+    verified on their whole texts.  Buckets of more than ``small`` texts are
+    first linked through leaders; their texts that are still in different
+    classes then meet by their rarest shingles, so no link is lost.
     """
     docs = docs.selectExpr("cast(doc_id AS long) AS doc_id", _TEXT)
     weights = fit_weights(docs)
     keyed = docs.withColumns({"text_a": F.xxhash64(F.lit(1), "text"), "text_b": F.xxhash64(F.lit(2), "text")})
     signatures = settle(_signatures(keyed, weights, bands, rows), "signatures")
-    pairs = _candidates(signatures, small)
+    member = _buckets(signatures)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,10 +248,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
                 alike = np.flatnonzero(weighted_jaccard(shared.value, block) >= similarity) + first // 2
                 yield batch[["a", "b"]].iloc[alike]
 
-    linked = (pairs.join(docs.select(F.col("doc_id").alias("a"), "text"), "a")
-              .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-              .select("a", "b", "text", "other").mapInPandas(verify, "a long, b long"))
-    classes = components(settle(linked, "near-duplicate-links")).select(F.col("a").alias("id"), F.col("b").alias("class"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(docs.select(F.col("doc_id").alias("a"), "text"), "a")
+                .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+                .select("a", "b", "text", "other").mapInPandas(verify, "a long, b long"))
+
+    first = components(settle(linked(_first_pairs(member, small)), "near-duplicate-links"))
+    unsettled = _unsettled(member, first.select(F.col("a").alias("id"), F.col("b").alias("class")), small)
+    texts = settle(unsettled.join(docs.withColumnRenamed("doc_id", "id"), "id"), "unsettled-texts")
+    rest = _remaining_pairs(texts, weights, similarity)
+    classes = (components(settle(first.union(linked(rest)), "near-duplicate-links"))
+               .select(F.col("a").alias("id"), F.col("b").alias("class")))
     named = (signatures.select("text_a", "text_b", "id").join(classes, "id", "left")
              .select("text_a", "text_b", F.coalesce("class", "id").alias("class_id")))
     return keyed.select("doc_id", "text_a", "text_b").join(named, ["text_a", "text_b"]).select("doc_id", "class_id")

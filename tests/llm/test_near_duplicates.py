@@ -30,6 +30,17 @@ def test_classes(spark):
     assert found == {i: 0 if i < 21 else 25 if texts[i] in (None, "") else texts.index(texts[i]) for i in range(len(texts))}
 
 
+def test_crowded_buckets_lose_no_link(spark):
+    rng = random.Random(7)
+    common, texts = prose(rng, 150).split(), []
+    for _ in range(40):  # 40 pairs share a long passage; only the two texts of a pair are similar
+        own = prose(rng, 50).split()
+        texts += [common + own, common + own[:-1] + ["changed"]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = dict(near_duplicate_classes(docs, bands=30, rows=1, small=2).collect())
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
