@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salarium.plans import clean as _clean_mod
-from salarium.plans import experience, geography, ingest, modelling, quality, refresh, remote, salary, workforce
+from salarium.plans import benchmark, experience, geography, ingest, modelling, quality, refresh, remote, salary, workforce
 from salarium.sources.tables import read_table
 from salarium.streaming import feed as _stream
 
@@ -299,6 +299,16 @@ def list_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_mod.view_columns(cleaned(spark, data_dir))
 
 
+def salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every salary among its peers: their number, their median and its percentile."""
+    return benchmark.salary_benchmark(cleaned(spark, data_dir))
+
+
+def salary_growth_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly change in mean salary, split into pay and mix of jobs."""
+    return benchmark.salary_growth_breakdown(cleaned(spark, data_dir))
+
+
 def load_salary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite managed table ``ds_salaries`` with the raw records."""
     return _clean_mod.load_salary_table(raw_records(spark, data_dir))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.functions.cleaning import decode, region_of, trim_spaces
-from salarium.sources.tables import create_view, list_columns, save_table
-from salarium.vocab import CLEAN_COLUMNS, EMPLOYMENT_NAMES, LEVEL_NAMES, UNKNOWN
+from salarium.sources.tables import create_view, list_columns, read_csv, save_table
+from salarium.vocab import CLEAN_COLUMNS, EMPLOYMENT_NAMES, LEVEL_NAMES, RAW_COLUMNS, RAW_TYPES, UNKNOWN
 
 RAW_TABLE = "ds_salaries"
 VIEW_NAME = "ds_salaries_view"
@@ -83,6 +83,12 @@ def load_salary_table(records: DataFrame, name: str = RAW_TABLE) -> DataFrame:
     return save_table(records, name)
 
 
+def load_headed_csv(spark: SparkSession, path: str, name: str = RAW_TABLE) -> DataFrame:
+    """Overwrite the managed raw table with the records of the headed CSV files at ``path``."""
+    schema = ", ".join(f"{c} {RAW_TYPES[c]}" for c in RAW_COLUMNS)
+    return save_table(read_csv(spark, path, schema), name)
+
+
 def create_clean_view(spark: SparkSession, source: str = RAW_TABLE, name: str = VIEW_NAME) -> DataFrame:
     """``CREATE OR REPLACE VIEW`` of the cleaning view over a catalog table."""
     view = create_view(spark, name, clean_view_sql(source), persistent=True)

@@ -19,8 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Scan a headed CSV.  Without a schema the types are inferred (an extra pass)."""
-    reader = spark.read.option("header", True)
+    """Scan headed CSV files.  Without a schema the types are inferred (an extra pass).
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so each
+    file is read by one task; text keeps its outer spaces and backslashes.
+    """
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)

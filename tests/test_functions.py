@@ -279,3 +279,22 @@ def test_standard_job_titles(spark):
     assert found == {"Data Engineer": ("Data Engineer", 2), "data  engineer\u00a0": ("Data Engineer", 1),
                      "data engineer": ("Data Engineer", 1), " \t": ("", 1), "B": ("B", 1), "b": ("B", 1),
                      "Data Enginéer": ("Data Enginéer", 1)}
+
+
+def test_salary_peers_by_hand(spark):
+    from salarium.plans.benchmark import salary_benchmark
+    from salarium.plans.clean import clean_salaries
+
+    rows = raw_rows(spark, *[dict(salary_in_usd=s, company_location=None) for s in (10, 20, 20, 40, None)],
+                    dict(salary_in_usd=7, company_location="us"))
+    got = sorted(tuple(r)[4:] for r in salary_benchmark(clean_salaries(rows)).collect())
+    assert got == [(7, 1, 7.0, 100.0), (10, 4, 20.0, 25.0), (20, 4, 20.0, 75.0), (20, 4, 20.0, 75.0), (40, 4, 20.0, 100.0)]
+
+
+def test_growth_breakdown_by_hand(spark):
+    from salarium.plans.benchmark import salary_growth_breakdown
+    from salarium.plans.clean import clean_salaries
+
+    years = {2020: [("US", 100), (None, 200)], 2022: [("US", 110), (None, 200), (None, 200), (None, 200)]}
+    rows = raw_rows(spark, *[dict(work_year=y, company_location=c, salary_in_usd=s) for y in years for c, s in years[y]])
+    assert [tuple(r) for r in salary_growth_breakdown(clean_salaries(rows)).collect()] == [(2022, 2020, 27.5, 3.75, 23.75)]

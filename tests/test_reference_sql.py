@@ -9,7 +9,7 @@ import os
 import pytest
 
 from salarium import jobs
-from salarium.plans import experience, geography, ingest, modelling, quality, remote, salary, workforce
+from salarium.plans import benchmark, experience, geography, ingest, modelling, quality, remote, salary, workforce
 from salarium.plans.clean import clean_view_sql, with_clean_view
 from tests.support import run_sql, same_rows
 
@@ -38,6 +38,8 @@ CASES = {
     "top_max_salary_by_title": salary.TOP_MAX_SALARY_BY_TITLE_SQL,
     "top_individual_salaries": salary.TOP_INDIVIDUAL_SALARIES_SQL,
     "salary_band_counts_by_experience": salary.SALARY_BAND_COUNTS_BY_EXPERIENCE_SQL,
+    "salary_benchmark": benchmark.SALARY_BENCHMARK_SQL,
+    "salary_growth_breakdown": benchmark.SALARY_GROWTH_BREAKDOWN_SQL,
     "title_experience_counts": experience.TITLE_EXPERIENCE_COUNTS_SQL,
     "employment_by_experience": experience.EMPLOYMENT_BY_EXPERIENCE_SQL,
     "employment_by_experience_dense": experience.EMPLOYMENT_BY_EXPERIENCE_DENSE_SQL,
