@@ -17,26 +17,38 @@ UNITS = ("mm cm m km g kg mg t l ml s ms min h inch inches ft feet foot mile mil
          "kilometer kilometers kilometre kilometres gram grams kilogram kilograms pound pounds ounce ounces liter liters "
          "litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
          "cent cents dollar dollars euro euros percent degrees celsius fahrenheit $ € £ % °").split()
+_ONES = "one two three four five six seven eight nine".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+#: Numbers written as one word.
+NUMBERS = ["zero", *_ONES, *("ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()), *_TENS,
+           *(f"{ten}-{one}" for ten in _TENS for one in _ONES), "hundred", "thousand", "million", "billion", "dozen"]
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 #: Size of the table that sorts out most windows before the join, whatever the benchmark's size.
 FILTER_BITS = 22
 
-WINDOWS = "id long, at long, window long, slots array<long>"
+WINDOWS = "id long, at long, reading int, window long, slots array<long>"
 
 
 @cache
-def _units() -> np.ndarray:
-    data = np.frombuffer(" ".join(UNITS).encode(), dtype=np.uint8)
-    ends = np.cumsum([len(u.encode()) + 1 for u in UNITS]) - 1
+def _hashes(words: tuple[str, ...]) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), dtype=np.uint8)
+    ends = np.cumsum([len(w.encode()) + 1 for w in words]) - 1
     return np.sort(hash_spans(data, np.concatenate([[0], ends[:-1] + 1]), ends))
 
 
+def _among(values: np.ndarray, words: list[str]) -> np.ndarray:
+    known = _hashes(tuple(words))
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 class Templates(Words):
     """Words without case and outer punctuation; numbers, names and units become typed placeholders.
 
     ``slot`` marks the placeholders and ``values`` has the hash of what each
     word was.  A number has a digit; a name begins with a capital letter
-    inside a sentence.
+    inside a sentence.  ``open`` marks words that may be either: capitalised
+    ones that begin a sentence, and numbers in letters.  They stay words until
+    ``fill`` makes them placeholders too.
     """
 
     def __init__(self, texts: list[bytes]):
@@ -57,31 +69,49 @@ class Templates(Words):
         closed = np.isin(data[self.end - 1], np.frombuffer(b".!?:", dtype=np.uint8)) | (data[np.minimum(self.end, len(data) - 1)] == 10)
         opens = np.concatenate([[True], closed[:-1] | (self.text[1:] != self.text[:-1])])[:len(start)]
         upper = capital[start] | (data[start] == 0xC3) & capital[np.minimum(start + 1, len(data) - 1)]
-        units = _units()
-        unit = units[np.minimum(np.searchsorted(units, self.values), len(units) - 1)] == self.values
+        unit = _among(self.values, UNITS)
         number = digits[self.end] > digits[self.start]
         self.slot = number | unit | upper & ~opens
         self.hashes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(self.slot, _NAME, self.values)))
+        spelled = _among(self.values, NUMBERS)
+        self.open = (upper | spelled) & ~number & ~unit & (spelled | ~self.slot)
+        self._filled = np.where(spelled, _NUMBER, _NAME)
+
+    def fill(self) -> None:
+        self.hashes = np.where(self.open, self._filled, self.hashes)
+        self.slot = self.slot | self.open
 
 
 def _windows(table: DataFrame, width: int, wanted: np.ndarray | None) -> DataFrame:
-    """Template windows of columns ``id`` and ``text``, with the values in their slots."""
+    """Template windows of columns ``id`` and ``text``, with the values in their slots.
+
+    Windows with open words are there in two readings: as words (0) and as
+    placeholders (1).  Others are the same in both (-1).
+    """
     shared = table.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, block in text_blocks(batch["text"]):
                 words = Templates(block)
-                at, window = words.shingles(width)
-                if shared.value is not None:
-                    keep = shared.value[window >> np.uint64(64 - FILTER_BITS)]
-                    at, window = at[keep], window[keep]
-                text = words.text[at]
-                begin = (np.cumsum(words.counts) - words.counts)[text]
-                values = words.values.view(np.int64)
-                slots = [values[a:b][words.slot[a:b]] for a, b in zip(at, np.minimum(at + width, begin + words.counts[text]))]
-                yield pd.DataFrame({"id": batch["id"].to_numpy()[text + first], "at": at - begin,
-                                    "window": window.view(np.int64), "slots": pd.Series(slots, dtype=object)})
+                values, opens = words.values.view(np.int64), np.concatenate([[0], np.cumsum(words.open)])
+                for reading in (0, 1):
+                    if reading:
+                        words.fill()
+                    at, window = words.shingles(width)
+                    if shared.value is not None:
+                        keep = shared.value[window >> np.uint64(64 - FILTER_BITS)]
+                        at, window = at[keep], window[keep]
+                    last = np.minimum(at + width, np.cumsum(words.counts)[words.text[at]])
+                    either = opens[last] == opens[at]
+                    if reading:
+                        at, window, last, either = (x[~either] for x in (at, window, last, either))
+                    text = words.text[at]
+                    begin = (np.cumsum(words.counts) - words.counts)[text]
+                    slots = [values[a:b][words.slot[a:b]] for a, b in zip(at, last)]
+                    yield pd.DataFrame({"id": batch["id"].to_numpy()[text + first], "at": at - begin,
+                                        "reading": np.where(either, -1, reading), "window": window.view(np.int64),
+                                        "slots": pd.Series(slots, dtype=object)})
 
     return table.where("id is not null").mapInPandas(cut, WINDOWS)
 
@@ -94,7 +124,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     document has at least ``similarity`` of its windows of ``width`` words.
     Windows at one distance between item and document count only if their
     slots are consistent: equal values of the item stand for equal values of
-    the document.  Returns ``doc_id``, ``item_id``, ``coverage`` (share of
+    the document.  Sentence openers and numbers in letters may be words or
+    placeholders; each of the two readings is checked by itself.  Returns ``doc_id``, ``item_id``, ``coverage`` (share of
     the item's windows) and ``verbatim`` (false if slots were changed).
 
     Rows with a NULL id or text, or without words, match nothing.  A table of
@@ -106,12 +137,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     wanted[cells.to_numpy(dtype=np.int64)] = True
     texts = docs.selectExpr("cast(doc_id AS long) AS id", "cast(text AS string) AS text")
-    found = _windows(texts, width, wanted).select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots"))
+    found = _windows(texts, width, wanted).select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window",
+                                             F.col("reading").alias("doc_reading"), F.col("slots").alias("doc_slots"))
+    reading = F.greatest("reading", "doc_reading")
     matches = (found.join(known.withColumnRenamed("id", "item_id"), "window")
-               .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"),
+               .where("reading = doc_reading OR least(reading, doc_reading) = -1")
+               .withColumn("reading", F.explode(F.when(reading < 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(reading))))
+               .select("doc_id", "item_id", "reading", "at", (F.col("doc_at") - F.col("at")).alias("shift"),
                        F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")).alias("slots")))
     pairs = F.array_distinct(F.flatten(F.collect_set("slots")))
-    aligned = (matches.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("at").alias("at"), pairs.alias("slots"))
+    aligned = (matches.groupBy("doc_id", "item_id", "shift", "reading").agg(F.collect_set("at").alias("at"), pairs.alias("slots"))
                .where(F.size("slots") == F.size(F.array_distinct("slots.item")))
                .withColumn("same", F.forall("slots", lambda s: s["item"] == s["doc"])))
     sizes = known.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("size"))

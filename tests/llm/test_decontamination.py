@@ -23,3 +23,11 @@ def test_verbatim_changed_and_inconsistent(spark):
 def test_empty_tables(spark):
     assert leaks(spark, [ITEM], []) == {}
     assert leaks(spark, []) == {}
+
+
+def test_names_that_open_sentences_and_numbers_in_letters(spark):
+    item = "Tom has 3 apples. Tom buys five more apples. How many apples does Tom have now?"
+    texts = [FILLER + item.replace("Tom", "Anna"), FILLER + item.replace("Tom", "Anna").replace("five", "twenty-two").replace("3", "six"),
+             FILLER + item]
+    found = leaks(spark, texts, [(1, item)])
+    assert found[0, 1] == (1.0, False) and found[1, 1] == (1.0, False) and found[2, 1] == (1.0, True)
