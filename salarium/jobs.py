@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salarium.plans import clean as _clean_mod
-from salarium.plans import benchmark, experience, geography, ingest, modelling, quality, refresh, remote, salary, workforce
+from salarium.plans import benchmark, careers, experience, geography, ingest, modelling, quality, refresh, remote, salary, workforce
 from salarium.sources.tables import read_table
 from salarium.streaming import feed as _stream
 
@@ -354,3 +354,18 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job for :func:`salarium.plans.quality.standardize_job_titles`."""
     return quality.standardize_job_titles(raw_records(spark, data_dir))
+
+
+def role_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed moves between roles."""
+    return read_table(spark, data_dir, "role_transitions")
+
+
+def career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest chain of moves between any two roles."""
+    return careers.career_paths(role_transitions(spark, data_dir))
+
+
+def career_pay_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary to expect from each role after up to five further moves."""
+    return careers.career_pay_outlook(role_transitions(spark, data_dir), raw_records(spark, data_dir))
