@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salarium.plans import clean as _clean_mod
-from salarium.plans import benchmark, careers, experience, geography, ingest, modelling, quality, refresh, remote, salary, workforce
+from salarium.plans import benchmark, careers, experience, geography, ingest, modelling, pay_model, quality, refresh, remote, salary, workforce
 from salarium.sources.tables import read_table
 from salarium.streaming import feed as _stream
 
@@ -369,3 +369,13 @@ def career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_pay_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary to expect from each role after up to five further moves."""
     return careers.career_pay_outlook(role_transitions(spark, data_dir), raw_records(spark, data_dir))
+
+
+def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's salary, and the one that other records lead to expect for its profile."""
+    return pay_model.predict_salary(cleaned(spark, data_dir))
+
+
+def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute value changes pay, all else equal."""
+    return pay_model.salary_drivers(cleaned(spark, data_dir))
