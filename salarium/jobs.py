@@ -335,8 +335,8 @@ def ingest_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_salary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the upload feed into table ``ds_salaries`` and return the loaded records."""
-    records, _ = _stream.stream_ingest(spark, data_dir, FEED_FILES, replace=True)
+    """Stream the upload feed into table ``ds_salaries_stream`` and return the loaded records."""
+    records, _ = _stream.stream_ingest(spark, data_dir, FEED_FILES)
     return records
 
 

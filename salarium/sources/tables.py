@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,61 +21,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan headed CSV files.  Without a schema the types are inferred (an extra pass).
 
-    Quoted fields may hold commas, doubled quotes and line breaks, so each
-    file is read by one task; text keeps its outer spaces and backslashes.
+    Columns are matched by the names in the header, whatever their order.  A
+    header that lacks a column or has an unknown one is refused, and so are
+    files whose headers differ in order.  Quoted fields may hold commas,
+    doubled quotes and line breaks, so each file is read by one task; text
+    keeps its outer spaces and backslashes.
     """
-    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST", enforceSchema=False)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
-
-
-# Table folders this process created itself (outside the managed default),
-# which it may therefore overwrite in place.
-_OWN_LOCATIONS: set[str] = set()
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    header = reader.csv(path).columns  # reads the first lines only
+    if sorted(header) != sorted(wanted.names):
+        raise ValueError(f"the header has {sorted(header)}, not {sorted(wanted.names)}")
+    return reader.schema(StructType([wanted[name] for name in header])).csv(path).select(*wanted.names)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+_MOVING = threading.Lock()
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table ``name`` with ``df`` and return a reader of it.
+    """Overwrite the managed table ``name`` with ``df`` and return a reader of it.
 
-    Normally a managed table.  A catalog that does not outlive the session
-    (the in-memory one) can leave a managed table's folder behind; then the
-    table is kept at a fresh folder under the warehouse instead, and the
-    old files are left untouched.
+    An in-memory catalog forgets its tables when the session ends, but their
+    folders stay.  If one is in the way, the database's new tables go to a
+    fresh folder under the warehouse, and the old files are left alone.  With
+    a lasting catalog such a folder is an error.
     """
     spark = df.sparkSession
-
-    def write(path: str | None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if path:
-            writer = writer.option("path", path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    try:
         writer.saveAsTable(name)
-
-    def fresh_path() -> str:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        path = f"{warehouse}/{name}_{uuid.uuid4().hex[:12]}"
-        _OWN_LOCATIONS.add(path)
-        return path
-
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "MANAGED":
-        current = _location(spark, name)
-        own = next((p for p in _OWN_LOCATIONS if current and current.rstrip("/").endswith(p.split(":", 1)[-1])),
-                   None)
-        write(own or fresh_path())
-    else:
-        try:
-            write(None)
-        except PySparkException as exc:
-            if "LOCATION_ALREADY_EXISTS" not in str(exc):
-                raise
-            write(fresh_path())
+    except PySparkException as exc:
+        if "LOCATION_ALREADY_EXISTS" not in str(exc) or spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            raise
+        with _MOVING:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            spark.sql(f"ALTER DATABASE {spark.catalog.currentDatabase()} SET LOCATION '{warehouse}/tables-{uuid.uuid4().hex}'")
+            writer.saveAsTable(name)
     spark.catalog.refreshTable(name)
     return scan_table(spark, name)
 

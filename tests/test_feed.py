@@ -7,10 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from salarium import jobs
 from salarium.plans import ingest
 from salarium.sources.feed import load_report, parse_lines
 from salarium.streaming import feed_schema, stream_headcount, stream_ingest
-from tests.support import same_rows
+from tests.support import data_dir, same_rows
 
 HEADER = ("work_year,experience_level,employment_type,job_title,salary,salary_currency,"
           "salary_in_usd,employee_residence,remote_ratio,company_location,company_size")
@@ -133,6 +134,32 @@ def test_stream_starts_over_when_its_table_was_replaced(spark, feed):
     assert again.count() == n == 6
 
 
+def test_the_copy_received_first_counts(spark):
+    """Made-up deliveries of one file whose redelivery has other text."""
+    src, ckpt = (tempfile.mkdtemp(prefix=p, dir=tempfile.gettempdir()) for p in ("feed-", "ckpt-"))
+    line = "2023,SE,FT,{},1,USD,1,US,0,US,M"
+    rows = [(u, "f.csv", dt.datetime(2023, 1, day), n, line.format(title)) for u, day, title in ((9, 1, "first"), (1, 2, "later")) for n in (2, 70_000)]
+    lines = spark.createDataFrame(rows + [(2, "f.csv", dt.datetime(2023, 1, 3), 3, line.format("new")), (2, "f.csv", dt.datetime(2023, 1, 3), 2, "late")], feed_schema())
+    expected = [(2, "first"), (3, "new"), (70_000, "first")]
+    _write_deliveries(spark, src, lines.orderBy(F.desc("received_at")), [9])
+    stream_ingest(spark, src, table="e_records", quarantine_table="e_quarantine", checkpoint=os.path.join(ckpt, "a"))
+    _write_deliveries(spark, src, lines, [1, 2])
+    records, rejected = stream_ingest(spark, src, table="e_records", quarantine_table="e_quarantine", checkpoint=os.path.join(ckpt, "a"))
+    assert sorted((r["line_no"], r["job_title"]) for r in records.collect()) == expected and rejected.count() == 0
+    together, _ = stream_ingest(spark, src, table="f_records", quarantine_table="f_quarantine", checkpoint=os.path.join(ckpt, "b"))
+    assert sorted((r["line_no"], r["job_title"]) for r in together.collect()) == expected
+
+
+def test_batch_and_stream_leave_each_other_alone(spark):
+    folder = data_dir("sf0.001")
+    batch = jobs.ingest_salary_csv(spark, folder).count()
+    streamed = jobs.stream_ingest_salary_csv(spark, folder).count()
+    assert spark.table("ds_salaries").count() == spark.table("ds_salaries_stream").count() == batch == streamed
+    jobs.load_salary_table(spark, folder)
+    assert jobs.stream_ingest_salary_csv(spark, folder).count() == streamed
+    assert spark.table("ds_salaries").columns[0] == "work_year"
+
+
 def test_lines_of_any_length(spark):
     # Made-up lines: long quoted titles, an open quote and too many fields.
     record = '2023,SE,FT,{},1,USD,1,US,0,US,M'

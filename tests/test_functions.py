@@ -232,6 +232,18 @@ def test_csv_round_trip_and_catalog(spark, tmp_path):
     assert scan_table(spark, "csv_round_trip_view").count() == 3
 
 
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    from salarium.sources import read_csv
+    (tmp_path / "a.csv").write_text('title,year,pay\n"x, ""y""",2023,5\n')
+    schema = "year int, pay bigint, title string"
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path), schema).collect()] == [(2023, 5, 'x, "y"')]
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path), "year int, pay bigint, name string")
+    (tmp_path / "b.csv").write_text("year,title,pay\n2022,z,6\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path), schema).collect()
+
+
 def test_save_table_beside_a_leftover_folder(spark):
     from salarium.sources import save_table
     warehouse = spark.conf.get("spark.sql.warehouse.dir").split(":", 1)[-1]
@@ -239,7 +251,7 @@ def test_save_table_beside_a_leftover_folder(spark):
     # A folder left by an earlier session whose catalog is gone.
     spark.range(3).write.mode("overwrite").parquet(leftover)
     out = save_table(spark.range(5), "orphan_table")
-    assert out.count() == 5
+    assert out.count() == 5 and spark.catalog.getTable("orphan_table").tableType == "MANAGED"
     assert spark.read.parquet(leftover).count() == 3
     again = save_table(spark.range(7), "orphan_table")
     assert again.count() == 7
