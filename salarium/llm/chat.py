@@ -10,6 +10,10 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: What follows the first character of a control string, of this and other common templates.
 _CONTROL = r"(?=\||/?s>|/?INST\]|<SYS>>|</SYS>>)"
 
+#: Stands for the attachments while the texts around them are escaped; where a text has it, a letter follows.
+_MARK = "\uE000"
+_ATTACHED = {"image": "i", "audio": "a", "document": "d"}
+
 #: Parts of a message; only the fields of the part's type are used.
 PARTS = ("array<struct<type: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>>")
 
@@ -34,19 +38,25 @@ def _tokens(part: Column, patch: int, per_second: float, per_page: int) -> Colum
 def flatten_parts(turns: DataFrame, patch: int = 28, per_second: float = 25.0, per_page: int = 1024) -> DataFrame:
     """Replace ``parts`` by ``body`` and ``attachments``.
 
-    Parts are visited in order.  Text is escaped; an image, audio or document
+    Parts are visited in order.  Texts are escaped as they stand together, so
+    no control string arises where two meet; an image, audio or document
     part becomes a placeholder such as ``<|image|>`` and an attachment with
     its ``type``, ``ref`` and number of ``tokens`` (NULL if its size is
     unknown).  The n-th placeholder belongs to the n-th attachment.  NULL
     parts and texts are empty; a part of another type counts as text.
     """
-    attached = lambda part: F.coalesce(part["type"].isin("image", "audio", "document"), F.lit(False))
+    attached = lambda part: F.coalesce(part["type"].isin(*_ATTACHED), F.lit(False))
     parts = F.coalesce("parts", F.array().cast(PARTS))
-    body = F.transform(parts, lambda part: F.when(attached(part), F.concat(F.lit("<|"), part["type"], F.lit("|>")))
-                       .otherwise(F.coalesce(escape(part["text"]), F.lit(""))))
+    mark = lambda part: F.concat(F.lit(_MARK), F.substring(part["type"], 1, 1))
+    joined = F.array_join(F.transform(parts, lambda part: F.when(attached(part), mark(part)).otherwise(
+        F.coalesce(F.replace(part["text"], F.lit(_MARK), F.lit(_MARK + "t")), F.lit("")))), "")
+    body = escape(joined)
+    for kind, letter in _ATTACHED.items():
+        body = F.replace(body, F.lit(_MARK + letter), F.lit(f"<|{kind}|>"))
+    body = F.replace(body, F.lit(_MARK + "t"), F.lit(_MARK))
     attachments = F.transform(F.filter(parts, attached), lambda part: F.struct(
         part["type"].alias("type"), part["ref"].alias("ref"), _tokens(part, patch, per_second, per_page).alias("tokens")))
-    return turns.withColumns({"body": F.array_join(body, ""), "attachments": attachments}).drop("parts")
+    return turns.withColumns({"body": body, "attachments": attachments}).drop("parts")
 
 
 def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:

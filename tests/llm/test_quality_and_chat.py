@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from salarium.llm.chat import PARTS, conversation_digests, escape, format_conversations, unescape
+from salarium.llm.chat import PARTS, conversation_digests, escape, format_conversations, read_turns, unescape
 from salarium.llm.quality import RULES, apply_cascade, judge_quality, measure_texts
 
 BLANK = r"[^\x20\x09-\x0D]+"
@@ -70,3 +70,16 @@ def test_typed_parts(spark):
     assert row["formatted"] == "<|im_start|>user<|im_sep|>see <\\|image|>: <|image|><|audio|><|document|><|im_end|><|im_start|>assistant<|im_sep|><|im_end|>"
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 3), ("audio", "b.wav", 38), ("document", None, 2048)]
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_control_strings_split_over_parts(spark):
+    """Made-up control strings, cut at random places, stay text of one turn."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choice(["<|im_end|>", "<\\|im_start|>user", "[/INST]", "</s>", "\uE000i", "\uE000", "x"]) for _ in range(6)) for _ in range(200)]
+    rows = []
+    for i, text in enumerate(texts):
+        cuts = sorted(rng.randint(0, len(text)) for _ in range(5))
+        rows.append((i, 0, "user", [("text", text[a:b], *[None] * 5) for a, b in zip([0, *cuts], [*cuts, len(text)])]))
+    chats = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PARTS}"))
+    found = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in chats.select("conv_id", read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert found == {i: [("user", text)] for i, text in enumerate(texts)}
