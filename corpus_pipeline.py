@@ -25,10 +25,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row: ids may be missing or repeated."""
+    return settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each class of near-duplicates; a repeated row is a duplicate too."""
+    rows = numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +45,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(docs)
+    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
