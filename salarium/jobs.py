@@ -379,3 +379,13 @@ def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each attribute value changes pay, all else equal."""
     return pay_model.salary_drivers(cleaned(spark, data_dir))
+
+
+def fill_missing_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records, with missing US-dollar salaries filled in from the local amount."""
+    return quality.fill_missing_usd(raw_records(spark, data_dir))
+
+
+def figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each work year's figures changed as uploads arrived."""
+    return ingest.figure_revisions(feed_lines(spark, data_dir))

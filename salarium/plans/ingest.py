@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from salarium.plans.clean import RAW_TABLE
-from salarium.sources.feed import load_report, parse_lines, rejected_lines, typed_records, unique_lines
+from salarium.sources.feed import LINE_KEY, load_report, parse_lines, rejected_lines, typed_records, unique_lines
 from salarium.sources.tables import save_table, shared_dir
+from salarium.vocab import RAW_COLUMNS
 
 QUARANTINE_TABLE = "ds_salaries_quarantine"
 
@@ -42,6 +44,34 @@ def ingest_load_report(lines: DataFrame) -> DataFrame:
     return load_report(lines)
 
 
+def figure_revisions(lines: DataFrame) -> DataFrame:
+    """How each work year's record count and mean salary looked at the end of every month since its first record arrived.
+
+    A line arrives with its first delivery; months are those of UTC.
+    ``Completeness`` is the part of the year's present records that had
+    arrived.  Everything after the first aggregation works on one row per
+    year and month.
+    """
+    month = F.to_date(F.date_trunc("month", F.to_utc_timestamp("received_at", F.current_timezone())))
+    arrival = F.struct("received_at", "upload_id")
+    first = lines.groupBy(*LINE_KEY).agg(F.min_by("line", arrival).alias("line"), F.min("received_at").alias("received_at"))
+    records = parse_lines(first)
+    fields = {"WorkYear": "work_year", "_pay": "salary_in_usd"}
+    new = (records.where("valid").select(month.alias("Month"), *[F.try_element_at("fields", F.lit(RAW_COLUMNS.index(c) + 1)).cast("int").alias(n)
+                                                                 for n, c in fields.items()])
+           .where("WorkYear IS NOT NULL").groupBy("WorkYear", "Month")
+           .agg(F.count(F.lit(1)).alias("_new"), F.count("_pay").alias("_paid"), F.sum(F.col("_pay").cast("long")).alias("_pay")))
+    months = (new.groupBy("WorkYear").agg(F.min("Month").alias("_first"))
+              .crossJoin(F.broadcast(lines.agg(F.max(month).alias("_last"))))  # one row
+              .select("WorkYear", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("Month")))
+    year = Window.partitionBy("WorkYear")
+    upto = year.orderBy("Month").rowsBetween(Window.unboundedPreceding, 0)
+    return (months.join(new, ["WorkYear", "Month"], "left")
+            .select("WorkYear", "Month", F.sum("_new").over(upto).alias("Records"),
+                    (F.sum("_pay").over(upto) / F.nullif(F.sum("_paid").over(upto), F.lit(0))).alias("MeanSalary"),
+                    (F.sum("_new").over(upto) / F.sum("_new").over(year)).alias("Completeness")))
+
+
 # Reference SQL (DuckDB dialect) stating what the feed jobs return, over the
 # raw feed table ``salary_csv_lines``.
 
@@ -119,3 +149,16 @@ SELECT up.upload_id, up.file_name, up.received_at, coalesce(n.data_lines, 0) AS
          AS redelivery
 FROM up LEFT JOIN n ON up.upload_id = n.upload_id
 """
+
+FIGURE_REVISIONS_SQL = f"""
+WITH a AS (SELECT file_name, line_no, CAST(date_trunc('month', timezone('UTC', min(received_at))) AS DATE) AS m
+           FROM salary_csv_lines GROUP BY ALL),
+r AS (SELECT i.work_year AS y, a.m, i.salary_in_usd AS pay FROM ({INGEST_SALARY_CSV_SQL}) i
+      JOIN a ON a.file_name = i.file_name AND a.line_no = i.line_no WHERE i.work_year IS NOT NULL),
+g AS (SELECT y, CAST(unnest(generate_series(min(m), (SELECT max(m) FROM (
+        SELECT CAST(date_trunc('month', timezone('UTC', max(received_at))) AS DATE) AS m FROM salary_csv_lines)), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM r GROUP BY y)
+SELECT g.y AS WorkYear, month AS Month, count(*) AS Records, avg(pay) AS MeanSalary,
+       count(*) / (SELECT count(*) FROM r t WHERE t.y = g.y) AS Completeness
+FROM g JOIN r ON r.y = g.y AND r.m <= g.month GROUP BY g.y, month
+"""

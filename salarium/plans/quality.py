@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from salarium.functions.cleaning import trim_spaces
-from salarium.operators.stats import melt
+from salarium.operators.stats import hazen_quantiles, melt, value_frequencies
 from salarium.sources.tables import values_frame
 from salarium.vocab import EMPLOYMENT_NAMES, LEVEL_NAMES, RAW_COLUMNS, REMOTE_RATIOS, SIZE_CODES
 
@@ -124,3 +124,36 @@ WITH cells AS (
          FROM salary_records)
 SELECT column_name, raw_value, count(*) AS row_count FROM cells WHERE NOT ok GROUP BY column_name, raw_value
 """
+
+
+def fill_missing_usd(records: DataFrame) -> DataFrame:
+    """All records, with missing US-dollar salaries filled in from the local amount where possible; ``usd_filled`` marks them.
+
+    The rate is the median of the year's records in the same currency, which
+    a few wrong amounts don't move.  Currencies are compared without outer
+    spaces and case.  Records without a rate keep their NULL.
+    """
+    records = records.withColumn("_currency", F.upper(trim_spaces("salary_currency")))
+    paid = records.where("salary > 0 AND salary_in_usd > 0 AND _currency != ''").withColumn("_ratio", F.col("salary_in_usd") / F.col("salary"))
+    keys = ["work_year", "_currency"]
+    rates = (hazen_quantiles(value_frequencies(paid, keys, "_ratio"), keys, {"_rate": 0.5}, bucket_width=1e-5)
+             .withColumnsRenamed({"work_year": "_year", "_currency": "_paid_in"}))
+    missing = F.col("salary_in_usd").isNull() & (F.col("salary") > 0)
+    priced = records.join(rates, missing & F.col("work_year").eqNullSafe(F.col("_year")) & (F.col("_currency") == F.col("_paid_in")), "left")
+    usd = F.round(F.col("salary") * F.col("_rate"))
+    filled = F.when(usd <= (1 << 31) - 1, usd).cast("int")
+    return (priced.withColumn("usd_filled", F.coalesce(missing & filled.isNotNull(), F.lit(False)))
+            .withColumn("salary_in_usd", F.coalesce("salary_in_usd", filled)).select(*RAW_COLUMNS, "usd_filled"))
+
+
+FILL_MISSING_USD_SQL = """
+WITH r AS (SELECT *, upper(trim(salary_currency)) AS c FROM salary_records),
+rates AS (SELECT work_year AS y, c, median(salary_in_usd / salary) AS rate FROM r
+          WHERE salary > 0 AND salary_in_usd > 0 AND c <> '' GROUP BY 1, 2),
+f AS (SELECT r.*, CASE WHEN salary_in_usd IS NULL AND salary > 0 THEN try_cast(round(salary * rate) AS INTEGER) END AS usd
+      FROM r LEFT JOIN rates ON r.work_year IS NOT DISTINCT FROM rates.y AND r.c = rates.c)
+SELECT work_year, experience_level, employment_type, job_title, salary, salary_currency,
+       coalesce(salary_in_usd, usd) AS salary_in_usd, employee_residence, remote_ratio, company_location, company_size,
+       usd IS NOT NULL AS usd_filled
+FROM f
+"""

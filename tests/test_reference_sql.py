@@ -76,6 +76,8 @@ CASES = {
     "ingest_load_report": ingest.INGEST_LOAD_REPORT_SQL,
     "stream_ingest_salary_csv": ingest.INGEST_SALARY_CSV_SQL,
     "headcount_by_year_and_level_stream": ingest.HEADCOUNT_BY_YEAR_AND_LEVEL_SQL,
+    "fill_missing_usd": quality.FILL_MISSING_USD_SQL,
+    "figure_revisions": ingest.FIGURE_REVISIONS_SQL,
 }
 FOLDERS = ["odd", "sf0.001"]
 
