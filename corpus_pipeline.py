@@ -8,7 +8,7 @@ lost executor never costs more than its own stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.llm.decontamination import find_leaks
@@ -25,16 +25,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row: ids may be missing or repeated."""
-    return settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+def text_id() -> Column:
+    """A number for each text: document ids may be missing or repeated.  Different texts share one about once in 10**19 pairs."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates; a repeated row is a duplicate too."""
-    rows = numbered(docs)
-    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return rows.join(classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
+    classes = near_duplicate_classes(docs.select(text_id().alias("doc_id"), "text"))
+    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_text_id")).distinct()
+    return docs.withColumn("_text_id", text_id()).join(kept, "_text_id", "left_semi").dropDuplicates(["_text_id"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    rows = numbered(docs)
-    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    leaks = find_leaks(docs.select(text_id().alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaked = leaks.select(F.col("doc_id").alias("_text_id")).distinct()
+    return docs.withColumn("_text_id", text_id()).join(leaked, "_text_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
