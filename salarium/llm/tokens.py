@@ -24,7 +24,10 @@ def _byte_symbols() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes texts with the byte-level BPE in ``tokenizer_file``, without special tokens.
+    """Encodes texts with the byte-level BPE in ``tokenizer_file``, adding no special tokens.
+
+    As the tokenizer does by default, a special token's string in a text
+    becomes that token's id.
 
     No piece of the vocabulary's split reaches over a single blank between
     two words, so a text's ids are the ids of its words in order.  They are
@@ -36,10 +39,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(tokenizer_file, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        added = set(self.tokenizer.get_added_tokens_decoder())
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = re.compile("|".join(re.escape(token.content) for token in added.values()) or r"(?!)")
         symbols = _byte_symbols()
         ranks = {bytes(symbols[c] for c in word): i for word, i in model["vocab"].items() if i not in added}
         self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -47,7 +50,7 @@ class Encoder:
         self.cache_words = cache_words
 
     def _ids(self, text: str) -> bytes:
-        if PLAIN.fullmatch(text):
+        if PLAIN.fullmatch(text) and not self.special.search(text):
             ids = self.fast.encode_ordinary(text)
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -55,7 +58,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if _BLANKS.search(text):  # a run of blanks is split by its own rules
+        if _BLANKS.search(text) or self.special.search(text):  # runs of blanks and special tokens are split by their own rules
             return self._ids(text)
         cache = self.cache
         if len(cache) > self.cache_words:

@@ -13,7 +13,6 @@ from salarium.llm.tokens import Encoder
 
 def test_encoder_gives_the_tokenizers_ids():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     encoder = Encoder(default_tokenizer(), cache_words=5)
     rng = random.Random(1)
     parts = ["the", "It's", " ", "  ", "\n", "\n\n", "\t", "naïve", "12", "x1", "...", "'s", "日本語", "🙂", "<|endoftext|>", "é", " ", "\r\n"]
