@@ -7,9 +7,10 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salarium.llm.storage import settle
 from salarium.llm.words import Words, hash_spans, text_blocks
 
 #: Words that name a unit of measurement or money.
@@ -25,8 +26,10 @@ NUMBERS = ["zero", *_ONES, *("ten eleven twelve thirteen fourteen fifteen sixtee
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 #: Size of the table that sorts out most windows before the join, whatever the benchmark's size.
 FILTER_BITS = 22
+#: Fewer words than these say too little as a template.
+TEMPLATE_WORDS = 5
 
-WINDOWS = "id long, at long, reading int, window long, slots array<long>"
+WINDOWS = "id long, at long, reading int, words int, bare boolean, window long, slots array<long>"
 
 
 @cache
@@ -81,8 +84,25 @@ class Templates(Words):
         self.hashes = np.where(self.open, self._filled, self.hashes)
         self.slot = self.slot | self.open
 
-
-def _windows(table: DataFrame, width: int, wanted: np.ndarray | None) -> DataFrame:
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First word, end, hash and bareness of each run of ``width`` words, or of all words of a shorter text.
+
+        Bare windows are those of placeholders alone and those of fewer than
+        ``TEMPLATE_WORDS`` words.  Their template would fit too much, so their
+        hash is that of the words themselves.
+        """
+        at, window = self.shingles(width)
+        end = np.minimum(at + width, np.cumsum(self.counts)[self.text[at]])
+        slots = np.concatenate([[0], np.cumsum(self.slot)])
+        bare = (slots[end] - slots[at] == end - at) | (end - at < TEMPLATE_WORDS)
+        if bare.any():
+            template, self.hashes = self.hashes, self.values
+            window = np.where(bare, self.shingles(width)[1], window)
+            self.hashes = template
+        return at, end, window, bare
+
+
+def _windows(table: DataFrame, widths: list[int], wanted: np.ndarray | None) -> DataFrame:
     """Template windows of columns ``id`` and ``text``, with the values in their slots.
 
     Windows with open words are there in two readings: as words (0) and as
@@ -94,51 +114,69 @@ def _windows(table: DataFrame, width: int, wanted: np.ndarray | None) -> DataFra
         for batch in batches:
             for first, block in text_blocks(batch["text"]):
                 words = Templates(block)
+                begin = np.cumsum(words.counts) - words.counts
                 values, opens = words.values.view(np.int64), np.concatenate([[0], np.cumsum(words.open)])
                 for reading in (0, 1):
                     if reading:
                         words.fill()
-                    at, window = words.shingles(width)
-                    if shared.value is not None:
-                        keep = shared.value[window >> np.uint64(64 - FILTER_BITS)]
-                        at, window = at[keep], window[keep]
-                    last = np.minimum(at + width, np.cumsum(words.counts)[words.text[at]])
-                    either = opens[last] == opens[at]
-                    if reading:
-                        at, window, last, either = (x[~either] for x in (at, window, last, either))
-                    text = words.text[at]
-                    begin = (np.cumsum(words.counts) - words.counts)[text]
-                    slots = [values[a:b][words.slot[a:b]] for a, b in zip(at, last)]
-                    yield pd.DataFrame({"id": batch["id"].to_numpy()[text + first], "at": at - begin,
-                                        "reading": np.where(either, -1, reading), "window": window.view(np.int64),
-                                        "slots": pd.Series(slots, dtype=object)})
+                    for width in widths:
+                        at, end, window, bare = words.windows(width)
+                        either = opens[end] == opens[at]
+                        keep = ~either if reading else np.ones(len(at), dtype=bool)
+                        if shared.value is not None:
+                            keep &= shared.value[window >> np.uint64(64 - FILTER_BITS)] & (end - at == width)
+                        at, end, window, bare, either = (x[keep] for x in (at, end, window, bare, either))
+                        text = words.text[at]
+                        slots = [values[a:b][words.slot[a:b]] for a, b in zip(at, end)]
+                        yield pd.DataFrame({"id": batch["id"].to_numpy()[text + first], "at": at - begin[text],
+                                            "reading": np.where(either, -1, reading), "words": end - at, "bare": bare,
+                                            "window": window.view(np.int64), "slots": pd.Series(slots, dtype=object)})
 
     return table.where("id is not null").mapInPandas(cut, WINDOWS)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def _agreeing(alignments: Column) -> Column:
+    """The union of alignments whose slots agree, from the largest on; one that contradicts those before it is left out."""
+
+    def add(union: Column, one: Column) -> Column:
+        slots = F.array_union(union["slots"], one["slots"])
+        return (F.when(F.size(slots) == F.size(F.array_distinct(slots.getField("item"))),
+                       F.struct(slots.alias("slots"), F.array_union(union["at"], one["at"]).alias("at")))
+                .otherwise(union))
+
+    nothing = F.from_json(F.lit('{"slots": [], "at": []}'), "slots array<struct<item: long, doc: long>>, at array<long>")
+    return F.aggregate(F.sort_array(alignments), nothing, add)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = TEMPLATE_WORDS, similarity: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``.  Both become templates; an item counts as leaked if the
-    document has at least ``similarity`` of its windows of ``width`` words.
-    Windows at one distance between item and document count only if their
-    slots are consistent: equal values of the item stand for equal values of
+    ``text``.  Both become templates; an item counts as leaked if one place of
+    the document has at least ``similarity`` of its windows of ``width`` words.
+    The slots must be consistent over that whole place, also where words were
+    inserted or left out: equal values of the item stand for equal values of
     the document.  Sentence openers and numbers in letters may be words or
-    placeholders; each of the two readings is checked by itself.  Returns ``doc_id``, ``item_id``, ``coverage`` (share of
-    the item's windows) and ``verbatim`` (false if slots were changed).
-
-    Rows with a NULL id or text, or without words, match nothing.  A table of
-    fixed size, broadcast, drops windows that no item has; the join is exact.
+    placeholders; each of the two readings is checked by itself.  Returns
+    ``doc_id``, ``item_id``, ``coverage`` (share of the item's windows) and
+    ``verbatim`` (false if slots were changed).
+
+    Windows of placeholders alone, as in a table of numbers, don't count,
+    unless an item has no others; then its words must be the same.  So must
+    those of an item of fewer than ``width`` words.  Rows with a NULL id or
+    text, or without words, match nothing; repeated rows count once.  A table
+    of fixed size, broadcast, drops windows that no item has; the join is exact.
     """
     items = benchmark.selectExpr("cast(item_id AS long) AS id", "cast(text AS string) AS text")
-    known = _windows(items, width, None)
+    known = settle(_windows(items, [width], None).withColumn("only", F.min("bare").over(Window.partitionBy("id")))
+                   .where("only OR NOT bare").drop("only", "bare"), "benchmark-windows")
     cells = known.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("cell")).distinct().toPandas()["cell"]
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     wanted[cells.to_numpy(dtype=np.int64)] = True
+    shorter = [r["words"] for r in known.where(F.col("words") < width).select("words").distinct().collect()]
     texts = docs.selectExpr("cast(doc_id AS long) AS id", "cast(text AS string) AS text")
-    found = _windows(texts, width, wanted).select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window",
-                                             F.col("reading").alias("doc_reading"), F.col("slots").alias("doc_slots"))
+    found = _windows(texts, [width, *shorter], wanted).select(
+        F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.col("reading").alias("doc_reading"), F.col("slots").alias("doc_slots"))
     reading = F.greatest("reading", "doc_reading")
     matches = (found.join(known.withColumnRenamed("id", "item_id"), "window")
                .where("reading = doc_reading OR least(reading, doc_reading) = -1")
@@ -146,15 +184,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
                .select("doc_id", "item_id", "reading", "at", (F.col("doc_at") - F.col("at")).alias("shift"),
                        F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")).alias("slots")))
     pairs = F.array_distinct(F.flatten(F.collect_set("slots")))
-    aligned = (matches.groupBy("doc_id", "item_id", "shift", "reading").agg(F.collect_set("at").alias("at"), pairs.alias("slots"))
-               .where(F.size("slots") == F.size(F.array_distinct("slots.item")))
-               .withColumn("same", F.forall("slots", lambda s: s["item"] == s["doc"])))
     sizes = known.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("size"))
-    return (aligned.groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("covered"), F.min("same").alias("verbatim"))
-            .join(sizes, "item_id")
-            .select("doc_id", "item_id", (F.col("covered") / F.col("size")).alias("coverage"), "verbatim")
-            .where(F.col("coverage") >= similarity))
+    one = ["doc_id", "item_id", "reading"]
+    aligned = (matches.groupBy(*one, "shift").agg(F.collect_set("at").alias("at"), pairs.alias("slots"))
+               .where(F.size("slots") == F.size(F.array_distinct("slots.item")))
+               .join(sizes, "item_id"))
+    # Alignments less than an item apart belong to one place of the document.
+    along = Window.partitionBy(*one).orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(along) >= F.col("size")
+    places = (aligned.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+              .withColumn("place", F.sum("apart").over(along))
+              .groupBy(*one, "place", "size")
+              .agg(_agreeing(F.collect_list(F.struct((-F.size("at")).alias("rank"), "shift", "at", "slots"))).alias("union")))
+    return (places.select("doc_id", "item_id", (F.size("union.at") / F.col("size")).alias("coverage"),
+                          F.forall("union.slots", lambda s: s["item"] == s["doc"]).alias("verbatim"))
+            .where(F.col("coverage") >= similarity)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "verbatim")).alias("best"))
+            .select("doc_id", "item_id", "best.coverage", "best.verbatim"))
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
