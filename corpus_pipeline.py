@@ -34,7 +34,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep one document of each class of near-duplicates; a repeated row is a duplicate too."""
     classes = near_duplicate_classes(docs.select(text_id().alias("doc_id"), "text"))
     kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_text_id")).distinct()
-    return docs.withColumn("_text_id", text_id()).join(kept, "_text_id", "left_semi").dropDuplicates(["_text_id"]).select(*docs.columns)
+    return docs.withColumn("_text_id", text_id()).dropDuplicates(["_text_id"]).join(kept, "_text_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,20 +134,64 @@ def _buckets(signatures: DataFrame) -> DataFrame:
     return settle(member.join(size, "bucket"), "buckets")
 
 
+def _candidate_texts(keyed: DataFrame, signatures: DataFrame, member: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of each different text in ``member``, once however many rows have it."""
+    named = signatures.join(member.select("id").distinct(), "id", "left_semi").select("text_a", "text_b", "id")
+    once = keyed.select("text_a", "text_b", "text").dropDuplicates(["text_a", "text_b"])
+    return settle(once.join(named, ["text_a", "text_b"]).select("id", "text"), "candidate-texts")
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     """Each pair of ``id`` and ``other`` once, as ``a`` below ``b``."""
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _first_pairs(member: DataFrame, small: int) -> DataFrame:
+def _frequencies(texts: DataFrame, weights: ShingleWeights, cells: int = 1 << 20) -> np.ndarray:
+    """In how many of the texts each shingle stands, counted in ``cells`` hash cells."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(cells, dtype=np.int64)
+        for batch in batches:
+            for _, block in text_blocks(batch["text"]):
+                total += np.bincount((shared.value.weigh(block)[1] % np.uint64(cells)).astype(np.int64), minlength=cells)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": found, "n": total[found]})
+
+    sums = texts.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(cells, dtype=np.int64)
+    table[sums["cell"].to_numpy(dtype=np.int64)] = sums["n"]
+    return table
+
+
+def _fame(texts: DataFrame, weights: ShingleWeights, frequency: Broadcast) -> DataFrame:
+    """How many texts have a shingle of each text, on average.
+
+    In a family of edited copies the original has most: an edit puts shingles
+    of its own in the place of common ones.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, block in text_blocks(batch["text"]):
+                text, shingle, weight = shared.value.weigh(block)
+                known = frequency.value[(shingle % np.uint64(len(frequency.value))).astype(np.int64)]
+                total = np.bincount(text, weight, minlength=len(block))
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[first:first + len(block)],
+                                    "fame": np.bincount(text, weight * known, minlength=len(block)) / np.maximum(total, 1e-300)})
+
+    return texts.select("id", "text").mapInPandas(rate, "id long, fame double")
+
+
+def _first_pairs(member: DataFrame, fame: DataFrame, small: int) -> DataFrame:
     """Pairs of texts that share a bucket, enough to link most families.
 
     Buckets of up to ``small`` texts give all their pairs.  In larger ones,
-    every text is paired with two leaders: the one that shares most buckets
-    with others (the middle of a family of edited copies), and one that a hash
-    picks.  So pairs grow with the number of texts, however large a bucket is.
+    every text is paired with two leaders: the one with most ``fame`` (the
+    middle of a family of edited copies), and one that a hash picks.  So pairs
+    grow with the number of texts, however large a bucket is.
     """
-    fame = member.groupBy("id").agg(F.sum("size").alias("fame"))
     few = member.where(F.col("size") <= small)
     pairs = few.alias("x").join(few.alias("y"), "bucket").where("x.id < y.id").select("x.id", F.col("y.id").alias("other"))
     many = member.where(F.col("size") > small)
@@ -167,37 +212,24 @@ def _unsettled(member: DataFrame, classes: DataFrame, small: int) -> DataFrame:
     return named.join(main, "bucket").groupBy("id", "class").agg(F.max(F.col("class") != F.col("main")).alias("minor"))
 
 
-def _remaining_pairs(texts: DataFrame, weights: ShingleWeights, similarity: float, cells: int = 1 << 20) -> DataFrame:
+def _remaining_pairs(texts: DataFrame, weights: ShingleWeights, frequency: Broadcast, similarity: float) -> DataFrame:
     """Pairs of unsettled texts in different classes that may be similar; none that is similar is missing.
 
     With each text's shingles in one order, rare ones first, all that a pair
     shares lies behind its first common shingle.  In both texts, the weight
     from there on must reach the overlap that ``similarity`` asks for, so only
     the rarest shingles of a text can be its first, and passages that many
-    texts have give no pairs.  Rarity comes from counts in a table of ``cells``
-    numbers; any order would be exact.
+    texts have give no pairs.  Rarity comes from the table ``frequency``;
+    any order would be exact.
     """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(weights)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(cells, dtype=np.int64)
-        for batch in batches:
-            for _, block in text_blocks(batch["text"]):
-                total += np.bincount((shared.value.weigh(block)[1] % np.uint64(cells)).astype(np.int64), minlength=cells)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": found, "n": total[found]})
-
-    sums = texts.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(cells, dtype=np.int64)
-    table[sums["cell"].to_numpy(dtype=np.int64)] = sums["n"]
-    frequency = spark.sparkContext.broadcast(table)
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, block in text_blocks(batch["text"]):
                 text, shingle, weight = shared.value.weigh(block)
-                order = np.lexsort((shingle, frequency.value[(shingle % np.uint64(cells)).astype(np.int64)], text))
+                known = frequency.value[(shingle % np.uint64(len(frequency.value))).astype(np.int64)]
+                order = np.lexsort((shingle, known, text))
                 text, shingle, weight = text[order], shingle[order], weight[order]
                 total = np.bincount(text, weight, minlength=len(block))
                 before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
@@ -235,6 +267,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     keyed = docs.withColumns({"text_a": F.xxhash64(F.lit(1), "text"), "text_b": F.xxhash64(F.lit(2), "text")})
     signatures = settle(_signatures(keyed, weights, bands, rows), "signatures")
     member = _buckets(signatures)
+    candidates = _candidate_texts(keyed, signatures, member)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,15 +281,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
                 alike = np.flatnonzero(weighted_jaccard(shared.value, block) >= similarity) + first // 2
                 yield batch[["a", "b"]].iloc[alike]
 
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def linked(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(docs.select(F.col("doc_id").alias("a"), "text"), "a")
-                .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+        # Pairs are small, but comparing their texts is not, so they are dealt out to all tasks.
+        return (pairs.repartition(tasks, "a", "b").join(candidates.select(F.col("id").alias("a"), "text"), "a")
+                .join(candidates.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
                 .select("a", "b", "text", "other").mapInPandas(verify, "a long, b long"))
 
-    first = components(settle(linked(_first_pairs(member, small)), "near-duplicate-links"))
+    crowded = candidates.join(member.where(F.col("size") > small).select("id").distinct(), "id", "left_semi")
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(crowded, weights))
+    pairs = _first_pairs(member, _fame(crowded, weights, frequency), small)
+    first = components(settle(linked(pairs), "near-duplicate-links"))
     unsettled = _unsettled(member, first.select(F.col("a").alias("id"), F.col("b").alias("class")), small)
-    texts = settle(unsettled.join(docs.withColumnRenamed("doc_id", "id"), "id"), "unsettled-texts")
-    rest = _remaining_pairs(texts, weights, similarity)
+    texts = settle(unsettled.join(candidates, "id"), "unsettled-texts")
+    rest = _remaining_pairs(texts, weights, frequency, similarity)
     classes = (components(settle(first.union(linked(rest)), "near-duplicate-links"))
                .select(F.col("a").alias("id"), F.col("b").alias("class")))
     named = (signatures.select("text_a", "text_b", "id").join(classes, "id", "left")

@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 
+from salarium.llm import near_duplicates
 from salarium.llm.components import components
 from salarium.llm.near_duplicates import ShingleWeights, consistent_samples, near_duplicate_classes, weighted_jaccard
+from salarium.llm.storage import settle
 
 
 def prose(rng, words):
@@ -41,6 +43,32 @@ def test_crowded_buckets_lose_no_link(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_copies_do_not_multiply_comparisons(spark, monkeypatch):
+    links = []
+
+    def counted(frame, label):
+        frame = settle(frame, label)
+        if label == "near-duplicate-links":
+            links.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(near_duplicates, "settle", counted)
+    words = prose(random.Random(11), 200).split()
+    docs = spark.createDataFrame([(i % 2, " ".join(words + ["more"] * (i % 2))) for i in range(120)], "doc_id long, text string")
+    assert [tuple(r) for r in near_duplicate_classes(docs).collect()].count((1, 0)) == 60
+    assert links == [1, 1]
+
+
+def test_the_original_is_most_typical_of_its_family(spark):
+    rng = random.Random(13)
+    base = prose(rng, 200).split()
+    family = [[*base[:i], "edit" + str(i), *base[i + 1:]] for i in range(0, 200, 4)] + [base]
+    texts = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(family)], "id long, text string")
+    weights = ShingleWeights(np.ones(64))
+    frequency = spark.sparkContext.broadcast(near_duplicates._frequencies(texts, weights))
+    assert max((r["fame"], r["id"]) for r in near_duplicates._fame(texts, weights, frequency).collect())[1] == 50
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
