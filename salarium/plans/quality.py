@@ -39,9 +39,14 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_records(raw: DataFrame) -> DataFrame:
-    """Every record that occurs more than once (NULL equals NULL), with its copies."""
+    """Every record that occurs more than once (NULL equals NULL), with its copies.
+
+    Most records differ, so counting them before they are dealt out by value
+    would only hold every record of an input split in memory.  Up to 200
+    partitions, Spark deals rows out without sorting them in memory.
+    """
     cols = [c for c in RAW_COLUMNS if c in raw.columns]
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (raw.repartition(min(200, 1 + raw.count() // 100_000), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

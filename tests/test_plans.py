@@ -46,3 +46,8 @@ def test_top_k_does_not_sort_everything(spark, data_root):
 def test_country_lookup_is_broadcast(spark, data_root):
     plan = _plan(jobs.avg_salary_by_company_country(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_duplicates_are_counted_after_records_are_dealt_out(spark, data_root):
+    plan = _plan(jobs.exact_duplicate_records(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange"), plan
