Salary benchmark (salary_benchmark): count salaries after dealing them out, and drop the join

Symptom: With millions of records the query spilled to disk in every stage.
Evidence: Over 32 million records (3 GB heap, six tasks at a time) it spilled 20.5 GB of memory, 976 MB on disk; one task held up to 822 MB. Most salaries differ, so counting them before the shuffle held whole input splits, and joining the ranks back sorted all records again.
Fix: Records are dealt out before they are counted, in partitions that follow their number. Each ranked salary is written as often as it occurs, so no join is needed and one sort is left of four.
Effect: at 1 GB of input CPU 1320 -> 538 s, shuffle 4.63 -> 3.86 GB, spill 0.42 -> 0.00 GB, read 0.51 -> 0.25 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 5408 -> 1636 s, shuffle 22.92 -> 17.08 GB, spill 2.45 -> 0.00 GB, read 3.04 -> 1.52 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 804 -> 457 s, shuffle 5.31 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,8 @@ from salarium.operators.basic import drop_nulls
 
 PEERS = ["WorkYear", "JobTitle", "ExperienceLevelName", "CompanyLocation"]
 KIND = ["ExperienceLevelName", "CompanyLocation"]
+ROWS_A_TASK = 500_000  # about 50 MB in memory
+COPIES = 1000  # rows written at once for a salary that occurs often
 
 
 def salary_benchmark(clean: DataFrame) -> DataFrame:
@@ -18,22 +18,34 @@ def salary_benchmark(clean: DataFrame) -> DataFrame:
 
     Peers share year, title, level and company country; NULL equals NULL.
     Ranks come from how often each salary occurs, so a crowded peer group
-    costs its number of different salaries, and joins back to the rows.
+    costs its number of different salaries.  Each salary is then written as
+    often as it occurs, in shares of at most ``COPIES`` rows that any task
+    can take.
+
+    Most salaries differ from their peers', so counting them before they are
+    dealt out would only hold every record of an input split in memory.  The
+    number of partitions follows the number of records, so what one task
+    holds does not grow with the table.
     """
-    rows = drop_nulls(clean, ["SalaryInUSD"]).select(*PEERS, "SalaryInUSD")
-    values = rows.groupBy(*PEERS, "SalaryInUSD").agg(F.count(F.lit(1)).alias("_n"))
+    tasks = 1 + clean.count() // ROWS_A_TASK
+    rows = drop_nulls(clean, ["SalaryInUSD"]).select(*PEERS, "SalaryInUSD").repartition(tasks, *PEERS, "SalaryInUSD")
+    values = rows.groupBy(*PEERS, "SalaryInUSD").agg(F.count(F.lit(1)).alias("_n")).repartition(tasks, *PEERS)
     group = Window.partitionBy(*PEERS)
-    upto = group.orderBy("SalaryInUSD").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (values.withColumn("PeerCount", F.sum("_n").over(group)).withColumn("_upto", F.sum("_n").over(upto)))
+    ordered = group.orderBy("SalaryInUSD")  # one order for both sums, so the peers are sorted once
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = values.withColumns({"PeerCount": F.sum("_n").over(everyone), "_upto": F.sum("_n").over(upto)})
 
     def salary_at(place: str):
         return F.min(F.when(F.col("_upto") >= F.expr(place), F.col("SalaryInUSD"))).over(group).cast("double")
 
-    stats = ranked.select(*[F.col(c).alias(f"_{c}") for c in [*PEERS, "SalaryInUSD"]], "PeerCount",
-                          ((salary_at("(PeerCount + 1) div 2") + salary_at("PeerCount div 2 + 1")) / 2).alias("PeerMedian"),
-                          (F.col("_upto") * 100 / F.col("PeerCount")).alias("Percentile"))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*PEERS, "SalaryInUSD"]])
-    return rows.join(stats, same).select(*PEERS, "SalaryInUSD", "PeerCount", "PeerMedian", "Percentile")
+    median = (salary_at("(PeerCount + 1) div 2") + salary_at("PeerCount div 2 + 1")) / 2
+    shares = (ranked.withColumn("PeerMedian", median)
+              .withColumn("_share", F.explode(F.expr(f"sequence(0, (_n - 1) div {COPIES})")))
+              .repartition(*PEERS, "SalaryInUSD", "_share"))
+    copies = F.expr(f"sequence(1, least({COPIES}, _n - _share * {COPIES}))")
+    return (shares.withColumn("_copy", F.explode(copies))
+            .select(*PEERS, "SalaryInUSD", "PeerCount", "PeerMedian", (F.col("_upto") * 100 / F.col("PeerCount")).alias("Percentile")))
 
 
 def salary_growth_breakdown(clean: DataFrame) -> DataFrame:

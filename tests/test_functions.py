@@ -303,6 +303,18 @@ def test_salary_peers_by_hand(spark):
     assert got == [(7, 1, 7.0, 100.0), (10, 4, 20.0, 25.0), (20, 4, 20.0, 75.0), (20, 4, 20.0, 75.0), (40, 4, 20.0, 100.0)]
 
 
+def test_frequent_salaries_keep_all_their_rows(spark):
+    from salarium.plans.benchmark import COPIES, salary_benchmark
+    from salarium.plans.clean import clean_salaries
+
+    often = {None: 2, 50: COPIES, 60: 2 * COPIES + 1, 70: 1}
+    rows = raw_rows(spark, *[dict(salary_in_usd=s, job_title=None) for s in often for _ in range(often[s])])
+    peers = 3 * COPIES + 2
+    got = salary_benchmark(clean_salaries(rows)).groupBy("SalaryInUSD", "PeerCount", "PeerMedian", "Percentile").count().collect()
+    assert sorted(tuple(r) for r in got) == [
+        (50, peers, 60.0, COPIES * 100 / peers, COPIES), (60, peers, 60.0, (peers - 1) * 100 / peers, 2 * COPIES + 1), (70, peers, 60.0, 100.0, 1)]
+
+
 def test_growth_breakdown_by_hand(spark):
     from salarium.plans.benchmark import salary_growth_breakdown
     from salarium.plans.clean import clean_salaries

@@ -51,3 +51,8 @@ def test_country_lookup_is_broadcast(spark, data_root):
 def test_duplicates_are_counted_after_records_are_dealt_out(spark, data_root):
     plan = _plan(jobs.exact_duplicate_records(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange"), plan
+
+
+def test_salaries_meet_their_peers_in_one_sort_and_no_join(spark, data_root):
+    plan = _plan(jobs.salary_benchmark(spark, os.path.join(data_root, "sf0.001")))
+    assert "Join" not in plan and plan.count("Scan parquet") == plan.count("Sort [") == 1, plan
