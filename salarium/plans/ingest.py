Figure revisions (figure_revisions): split each uploaded line once

Symptom: The query used far more CPU than reading and splitting its lines needs.
Evidence: The monthly counts were computed twice, once to find each year's first month. The filter on valid lines also split a line anew for every field that it checks, up to 14 times.
Fix: Invalid lines now fall into the group without a year, which is dropped after counting. The months between two uploads are filled from the counts themselves, without a join.
Effect: at 1 GB of input CPU 611 -> 313 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2602 -> 1066 s, shuffle 6.43 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 468 -> 263 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -50,26 +50,30 @@ def figure_revisions(lines: DataFrame) -> DataFrame:
     A line arrives with its first delivery; months are those of UTC.
     ``Completeness`` is the part of the year's present records that had
     arrived.  Everything after the first aggregation works on one row per
-    year and month.
+    year and month, which stands for the months until the next one too.
+
+    Invalid lines fall into the group without a year, which goes once it is
+    counted.  A filter on single lines would split each line anew for every
+    field that it checks.
     """
     month = F.to_date(F.date_trunc("month", F.to_utc_timestamp("received_at", F.current_timezone())))
     arrival = F.struct("received_at", "upload_id")
     first = lines.groupBy(*LINE_KEY).agg(F.min_by("line", arrival).alias("line"), F.min("received_at").alias("received_at"))
-    records = parse_lines(first)
     fields = {"WorkYear": "work_year", "_pay": "salary_in_usd"}
-    new = (records.where("valid").select(month.alias("Month"), *[F.try_element_at("fields", F.lit(RAW_COLUMNS.index(c) + 1)).cast("int").alias(n)
-                                                                 for n, c in fields.items()])
-           .where("WorkYear IS NOT NULL").groupBy("WorkYear", "Month")
-           .agg(F.count(F.lit(1)).alias("_new"), F.count("_pay").alias("_paid"), F.sum(F.col("_pay").cast("long")).alias("_pay")))
-    months = (new.groupBy("WorkYear").agg(F.min("Month").alias("_first"))
-              .crossJoin(F.broadcast(lines.agg(F.max(month).alias("_last"))))  # one row
-              .select("WorkYear", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("Month")))
+    new = (parse_lines(first)
+           .select(month.alias("Month"), *[F.when(F.col("valid"), F.try_element_at("fields", F.lit(RAW_COLUMNS.index(c) + 1)).cast("int")).alias(n)
+                                           for n, c in fields.items()])
+           .where("Month IS NOT NULL").groupBy("WorkYear", "Month")
+           .agg(F.count("WorkYear").alias("_new"), F.count("_pay").alias("_paid"), F.sum(F.col("_pay").cast("long")).alias("_pay"))
+           .where("_new > 0"))
     year = Window.partitionBy("WorkYear")
     upto = year.orderBy("Month").rowsBetween(Window.unboundedPreceding, 0)
-    return (months.join(new, ["WorkYear", "Month"], "left")
-            .select("WorkYear", "Month", F.sum("_new").over(upto).alias("Records"),
-                    (F.sum("_pay").over(upto) / F.nullif(F.sum("_paid").over(upto), F.lit(0))).alias("MeanSalary"),
-                    (F.sum("_new").over(upto) / F.sum("_new").over(year)).alias("Completeness")))
+    months = F.sequence("Month", F.coalesce(F.add_months("_next", -1), "_last"), F.expr("INTERVAL 1 MONTH"))
+    return (new.select("WorkYear", "Month", F.lead("Month").over(year.orderBy("Month")).alias("_next"), F.sum("_new").over(upto).alias("Records"),
+                       (F.sum("_pay").over(upto) / F.nullif(F.sum("_paid").over(upto), F.lit(0))).alias("MeanSalary"),
+                       (F.sum("_new").over(upto) / F.sum("_new").over(year)).alias("Completeness"))
+            .crossJoin(F.broadcast(lines.agg(F.max(month).alias("_last"))))  # one row
+            .select("WorkYear", F.explode(months).alias("Month"), "Records", "MeanSalary", "Completeness"))
 
 
 # Reference SQL (DuckDB dialect) stating what the feed jobs return, over the

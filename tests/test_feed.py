@@ -168,3 +168,15 @@ def test_lines_of_any_length(spark):
     lines = spark.createDataFrame(list(enumerate(texts, 2)), "line_no int, line string").withColumn("file_name", F.lit("f"))
     parsed = parse_lines(lines).select("line_no", "reason", F.length(F.try_element_at("fields", F.lit(4))).alias("n")).orderBy("line_no")
     assert [tuple(r) for r in parsed.collect()] == [(2, None, size), (3, None, size), (4, "field_count", None), (5, "field_count", None)]
+
+
+def test_figure_revisions_fill_months_without_uploads(spark):
+    # Made-up lines: two months pass between the year's uploads, and one upload has no time.
+    sent = [(1, dt.datetime(2023, 1, 31), ["2022,,,,,,10,,,,", "2022,,,,,,x,,,,", ",,,,,,99,,,,"]),
+            (2, dt.datetime(2023, 4, 1), ["2022,,,,,,40,,,,", "2022,,,,,,,,,,"]), (3, None, ["2022,,,,,,70,,,,"]),
+            (4, dt.datetime(2023, 5, 1), [HEADER])]
+    rows = [row for upload, at, lines in sent for row in feed_rows(f"{upload}.csv", upload, at, [HEADER, *lines])]
+    got = sorted(tuple(r) for r in ingest.figure_revisions(spark.createDataFrame(rows, feed_schema())).collect())
+    early, late = (1, 10.0, 1 / 3), (3, 25.0, 1.0)
+    assert got == [(2022, dt.date(2023, month, 1), *figures)
+                   for month, figures in [(1, early), (2, early), (3, early), (4, late), (5, late)]]

@@ -56,3 +56,8 @@ def test_duplicates_are_counted_after_records_are_dealt_out(spark, data_root):
 def test_salaries_meet_their_peers_in_one_sort_and_no_join(spark, data_root):
     plan = _plan(jobs.salary_benchmark(spark, os.path.join(data_root, "sf0.001")))
     assert "Join" not in plan and plan.count("Scan parquet") == plan.count("Sort [") == 1, plan
+
+
+def test_figure_revisions_split_each_line_once(spark, data_root):
+    plan = _plan(jobs.figure_revisions(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("regexp_extract_all") == 1, plan
