Dashboard refresh (refresh_dashboards): compute counts that several analyses need once

Symptom: A refresh read the records 54 times for 36 tables, 8 times for the attribute pairs alone.
Evidence: Counts per title, contract, residence, region pair and attribute combination were computed anew by each analysis, and again by each part of one. Every written table was then counted by a query of its own.
Fix: These counts are persisted while the tables are rebuilt; their size follows the number of different values, not of records. One query counts all written tables.
Effect: at 1 GB of input CPU 1221 -> 1354 s, shuffle 0.24 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.98 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 4350 -> 3299 s, shuffle 0.75 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 35.07 -> 27.94 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 105 -> 101 MB; with hot keys, at 1 GB of input CPU 1279 -> 1187 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 5.12 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -231,17 +231,18 @@ def ols_trend(df: DataFrame, x: str, y: str, fitted: str = "Fitted") -> DataFram
             .select(x, fitted, "Slope", "Intercept", "R2", "N"))
 
 
+def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: mean ``_m0``, ``_m1``, ... and population deviation ``_s0``, ``_s1``, ... of the columns."""
+    return df.agg(*[a for i, c in enumerate(cols) for a in (F.avg(F.col(c)).alias(f"_m{i}"), F.stddev_pop(F.col(c)).alias(f"_s{i}"))])
+
+
 def standardize(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Add z-score columns ``{source: target}`` using the population deviation.
 
     Means and deviations are one global aggregate row, broadcast to every
     task; a constant column maps to 0.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.avg(F.col(c)).alias(f"_m{i}"), F.stddev_pop(F.col(c)).alias(f"_s{i}")]
-    moments = df.agg(*aggs)
-    out = df.crossJoin(F.broadcast(moments))
+    out = df.crossJoin(F.broadcast(moments(df, list(cols))))
     for i, (c, z) in enumerate(cols.items()):
         s = F.col(f"_s{i}")
         out = out.withColumn(z, F.when(s > 0, (F.col(c) - F.col(f"_m{i}")) / s).otherwise(F.lit(0.0)))
@@ -297,15 +298,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
     return row.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
 
 
-def pair_profile(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Joint counts and Pearson correlation for every ordered pair of numeric columns.
+def pair_counts(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Joint counts ``(Var1, Var2, X, Y, Count)`` of every ordered pair of numeric columns.
 
-    Columns: Var1, Var2, X, Y, Count, Correlation.  NULLs drop out pair by
-    pair; a column paired with itself gives its marginal counts.  With
-    ``weight`` each input row stands for that many rows.  Rows first
-    collapse to distinct tuples with a count, then every tuple emits its
-    ordered pairs (a fixed fan-out); correlations come from the joint counts
-    in two passes (means, then centred sums), NULL when a side is constant.
+    Rows first collapse to distinct tuples with a count, then every tuple
+    emits its ordered pairs (a fixed fan-out).
     """
     cols = list(cols)
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
@@ -316,7 +313,19 @@ def pair_profile(df: DataFrame, cols: Sequence[str], weight: str | None = None)
     pairs = (tuples.select(F.explode(F.array(*cells)).alias("_p"), "_w")
              .select("_p.*", "_w")
              .where(F.col("X").isNotNull() & F.col("Y").isNotNull()))
-    joint = pairs.groupBy("Var1", "Var2", "X", "Y").agg(F.sum("_w").cast("long").alias("Count"))
+    return pairs.groupBy("Var1", "Var2", "X", "Y").agg(F.sum("_w").cast("long").alias("Count"))
+
+
+def pair_profile(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Joint counts and Pearson correlation for every ordered pair of numeric columns.
+
+    Columns: Var1, Var2, X, Y, Count, Correlation.  NULLs drop out pair by
+    pair; a column paired with itself gives its marginal counts.  With
+    ``weight`` each input row stands for that many rows.  Correlations come
+    from the joint counts in two passes (means, then centred sums), NULL when
+    a side is constant.
+    """
+    joint = pair_counts(df, cols, weight)
     means = joint.groupBy("Var1", "Var2").agg(
         (F.sum(F.col("Count") * F.col("X")) / F.sum("Count")).alias("_mx"),
         (F.sum(F.col("Count") * F.col("Y")) / F.sum("Count")).alias("_my"))

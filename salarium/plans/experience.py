@@ -38,17 +38,17 @@ def employment_by_experience_dense(clean: DataFrame) -> DataFrame:
     The contract domain is the distinct contract names (a vocabulary of at
     most five labels); 'Unknown'-level rows are not counted.
     """
-    counts = count_by(clean.where(F.col("ExperienceLevelName").isin(KNOWN_LEVELS)),
-                      ["ExperienceLevelName", "EmploymentTypeName"], "JobCount")
-    observed = distinct_values(clean, "EmploymentTypeName")
+    pair = ["ExperienceLevelName", "EmploymentTypeName"]
+    counts = count_by(clean, pair, "JobCount").where(F.col("ExperienceLevelName").isin(KNOWN_LEVELS))
+    observed = distinct_values(count_by(clean, pair), "EmploymentTypeName")
     return complete_grid(counts, {"ExperienceLevelName": KNOWN_LEVELS, "EmploymentTypeName": observed},
                          "JobCount", 0)
 
 
 def employment_experience_matrix(clean: DataFrame) -> DataFrame:
     """Contract-by-level count matrix, one column per observed level, zero-filled."""
-    counts = count_by(clean, ["EmploymentTypeName", "ExperienceLevelName"], "JobCount")
-    found = {r["ExperienceLevelName"] for r in distinct_values(clean, "ExperienceLevelName").collect()}
+    counts = count_by(clean, ["ExperienceLevelName", "EmploymentTypeName"], "JobCount")
+    found = {r["ExperienceLevelName"] for r in distinct_values(counts, "ExperienceLevelName").collect()}
     observed = [level for level in [*KNOWN_LEVELS, UNKNOWN] if level in found]
     wide = pivot_table(counts, ["EmploymentTypeName"], "ExperienceLevelName", "JobCount", observed)
     return wide.select("EmploymentTypeName", *[F.col(c).cast("long").alias(c) for c in observed])

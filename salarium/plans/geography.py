@@ -37,7 +37,7 @@ def country_flows(clean: DataFrame) -> DataFrame:
 
 def residence_vs_location(clean: DataFrame, top_residences: int = 15, top_locations: int | None = 10) -> DataFrame:
     """Residence counts and the largest company-country counts, stacked, for the top residences."""
-    res = count_by(drop_nulls(clean, ["EmployeeResidence"]), ["EmployeeResidence"], "Count")
+    res = drop_nulls(count_by(clean, ["EmployeeResidence"], "Count"), ["EmployeeResidence"])
     res = project(res, {"EmployeeResidence": "Location", "Count": "Count"})
     loc = count_by(drop_nulls(clean, ["CompanyLocation"]), ["CompanyLocation"], "Count")
     loc = project(loc, {"CompanyLocation": "Location", "Count": "Count"})

@@ -8,6 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salarium.operators.aggregates import count_by
+from salarium.operators.sets import union_all
+from salarium.operators.stats import moments, pair_counts
 from salarium.plans import experience, geography, modelling, remote, salary, workforce
 from salarium.plans.clean import CLEAN_TABLE, clean_salaries
 from salarium.sources.tables import save_table, values_frame
@@ -55,6 +58,23 @@ def dashboard_analyses() -> dict[str, Callable[[DataFrame, DataFrame, DataFrame,
     }
 
 
+def shared_tables(clean: DataFrame) -> list[DataFrame]:
+    """Persist the counts and means that several analyses, or several parts of one, start from.
+
+    Spark reads a persisted table wherever an analysis computes the same, so
+    the records are read once for it.  The tables' size follows the number of
+    different values, not of records.
+    """
+    pairs = [["ExperienceLevelName", "JobTitle"], ["ExperienceLevelName", "EmploymentTypeName"], ["EmployeeRegion", "CompanyRegion"]]
+    shared = [count_by(clean, keys).persist() for keys in [*pairs, ["EmployeeResidence"]]]
+    shared.append(moments(modelling.job_features(clean), list(modelling.Z_NAMES)).persist())
+    attributes = modelling.sample_salary_records(clean)
+    shared.append(count_by(attributes, attributes.columns).persist())
+    encoded = modelling.encode_attributes(attributes)  # reads the table before
+    shared.append(pair_counts(encoded, modelling.PAIR_VARIABLES, weight="_rows").persist())
+    return shared
+
+
 def refresh_dashboards(spark: SparkSession, records: DataFrame, codes: DataFrame,
                        transitions: DataFrame, snapshot_table: str = "ds_salaries_snapshot",
                        prefix: str = "", parallel: int = 8) -> DataFrame:
@@ -62,7 +82,8 @@ def refresh_dashboards(spark: SparkSession, records: DataFrame, codes: DataFrame
 
     The raw records are written once as the snapshot table, so every
     analysis reads the same rows even if the source changes meanwhile; the
-    cleaned view is derived from that snapshot.  Each analysis overwrites
+    cleaned view is derived from that snapshot.  What several analyses
+    need (:func:`shared_tables`) is computed once.  Each analysis overwrites
     the table ``prefix + name``, so a rerun after a stop rewrites all.
     Up to ``parallel`` analyses run as concurrent Spark jobs, so small
     aggregations fill the cluster's task slots while large ones run.
@@ -73,14 +94,17 @@ def refresh_dashboards(spark: SparkSession, records: DataFrame, codes: DataFrame
     clean = clean_salaries(raw)
     codes = save_table(codes, snapshot_table + "_country_codes")
     transitions = save_table(transitions, snapshot_table + "_role_transitions")
-    def rebuild(item):
-        name, build = item
-        out = save_table(build(raw, clean, codes, transitions), prefix + name)
-        return name, out.count()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(rebuild, dashboard_analyses().items()))
-    report = values_frame(spark, ["analysis", "row_count"], [(n, int(c)) for n, c in counts])
+    analyses = dashboard_analyses()
+    shared = shared_tables(clean)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            tables = list(pool.map(lambda name: save_table(analyses[name](raw, clean, codes, transitions), prefix + name), analyses))
+    finally:
+        for table in shared:
+            table.unpersist()
+    written = union_all(*[table.select(F.lit(name).alias("analysis")) for name, table in zip(analyses, tables)])
+    counts = {r["analysis"]: r["Count"] for r in count_by(written, ["analysis"]).collect()}
+    report = values_frame(spark, ["analysis", "row_count"], [(name, counts.get(name, 0)) for name in analyses])
     return report.select("analysis", F.col("row_count").cast("long").alias("row_count"))
 
 

@@ -34,7 +34,7 @@ def company_size_distribution(clean: DataFrame) -> DataFrame:
 
 def top_titles_by_experience(clean: DataFrame, k: int = 5) -> DataFrame:
     """Counts by level for the ``k`` most frequent non-NULL titles overall."""
-    counts = count_by(drop_nulls(clean, ["JobTitle"]), ["ExperienceLevelName", "JobTitle"], "Count")
+    counts = drop_nulls(count_by(clean, ["ExperienceLevelName", "JobTitle"], "Count"), ["JobTitle"])
     totals = counts.groupBy("JobTitle").agg(F.sum("Count").alias("_n"))
     top = top_k(totals, [F.col("_n").desc(), F.col("JobTitle").asc()], k)
     return (counts.join(F.broadcast(top), "JobTitle", "left_semi")
@@ -81,7 +81,8 @@ def preview_records(clean: DataFrame, n: int = 10) -> DataFrame:
 
 def title_hierarchy(clean: DataFrame) -> DataFrame:
     """Level subtotals (Depth 1) over title leaves (Depth 2), no grand total."""
-    return hierarchy_totals(clean, ["ExperienceLevelName", "JobTitle"], name="JobCount")
+    path = ["ExperienceLevelName", "JobTitle"]
+    return hierarchy_totals(count_by(clean, path, "_n"), path, "_n", name="JobCount")
 
 
 # Reference SQL (DuckDB dialect) stating what each analysis returns, over the

@@ -172,3 +172,11 @@ def test_refresh_reports_each_analysis(spark, data_root):
     assert report["records_by_year"] == jobs.records_by_year(spark, d).count()
     assert report["transition_graph"] == jobs.transition_graph(spark, d).count()
     assert spark.table("salary_forecast").count() == report["salary_forecast"]
+
+
+def test_refresh_reports_empty_tables(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    report = refresh_dashboards(spark, jobs.raw_records(spark, d).limit(50), jobs.country_codes(spark, d), jobs.role_transitions(spark, d).limit(0),
+                                snapshot_table="few_snapshot", prefix="few_")
+    counts = {r.analysis: r.row_count for r in report.collect()}
+    assert counts["transition_graph"] == 0 and counts == {name: spark.table("few_" + name).count() for name in counts}

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from salarium import jobs
+from salarium.plans.refresh import dashboard_analyses, shared_tables
 
 PYTHON_NODES = ("ExistingRDD", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -61,3 +62,17 @@ def test_salaries_meet_their_peers_in_one_sort_and_no_join(spark, data_root):
 def test_figure_revisions_split_each_line_once(spark, data_root):
     plan = _plan(jobs.figure_revisions(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("regexp_extract_all") == 1, plan
+
+
+def test_refreshed_analyses_share_their_counts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    clean = jobs.cleaned(spark, folder)
+    shared = shared_tables(clean)
+    try:
+        for name in ["title_experience_counts", "title_hierarchy", "top_titles_by_experience", "employment_by_experience",
+                     "employment_by_experience_dense", "employment_experience_matrix", "top_residences", "region_flows", "attribute_pairs"]:
+            leaves = dashboard_analyses()[name](None, clean, None, None)._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+            assert "InMemoryRelation" in leaves and "Relation [" not in leaves.replace("InMemoryRelation [", ""), (name, leaves)
+    finally:
+        for table in shared:
+            table.unpersist()
